@@ -254,3 +254,77 @@ SELECT {', '.join(_ALL)}, first_reason AS reject_reason FROM checked WHERE first
 UNION ALL
 SELECT {', '.join(_ALL)}, CASE WHEN present OR rn > 1 THEN 'duplicate_key' END AS reject_reason FROM ranked
 """
+
+
+def resume_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every listed file not yet recorded as loaded; a rerun adds nothing."""
+    from carefeed.plans import resumable
+
+    t = TableSet(spark, tables_dir)
+    root = fresh_location(spark, "resume_staging_load")
+    resumable.load_new_files(spark, t.feed_lines, t.feed_files, root)
+    resumable.load_new_files(spark, t.feed_lines, t.feed_files, root)
+    return resumable.committed_staging(spark, root)
+
+
+def incremental_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load staging rows into the country tables once each, over repeated runs."""
+    from carefeed.plans import resumable
+
+    t = TableSet(spark, tables_dir)
+    root = fresh_location(spark, "incremental_country_load")
+    for _ in range(2):
+        resumable.load_new_staging_rows(
+            spark, t.path("staging_records"), f"{root}/countries", f"{root}/checkpoint", REPORT_AS_OF
+        )
+    return resumable.read_stream_output(spark, f"{root}/countries")
+
+
+def country_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge freshly enriched staging rows into the country tables by
+    (target_table, customer_id); returns the merged tables as written."""
+    from carefeed.plans import merge
+
+    t = TableSet(spark, tables_dir)
+    out = parquet_table(fresh_location(spark, "country_upsert"))
+    merge.upsert_countries(spark, t.staging_records, t.country_records, out, REPORT_AS_OF)
+    return read_country_tables(spark, out)
+
+
+def refresh_country_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country rows with age and days recomputed at the report date, written
+    as the new version of the country tables."""
+    from carefeed.plans import merge
+
+    t = TableSet(spark, tables_dir)
+    out = parquet_table(fresh_location(spark, "refresh_country_derived"))
+    merge.refresh_countries(t.country_records, out, REPORT_AS_OF)
+    return read_country_tables(spark, out)
+
+
+RESUME_STAGING_LOAD_SQL = (
+    f"SELECT line_id, feed_file, {STAGING_COLS} FROM ({duck_classified('compat')}) x WHERE outcome = 'ok'"
+)
+
+INCREMENTAL_COUNTRY_LOAD_SQL = LOAD_COUNTRIES_SQL
+
+COUNTRY_UPSERT_SQL = f"""
+WITH src AS ({duck_country_rows('compat')}),
+chosen AS (
+  SELECT {', '.join(_ALL)} FROM (
+    SELECT *, row_number() OVER (PARTITION BY target_table, customer_id ORDER BY
+      last_consulted_date DESC NULLS LAST, open_date DESC NULLS LAST,
+      {', '.join(f'{c} ASC NULLS FIRST' for c in COUNTRY_COLUMNS if c not in ('customer_id', 'open_date', 'last_consulted_date'))}) AS rn
+    FROM src) s WHERE rn = 1
+)
+SELECT {', '.join(_ALL)} FROM country_records t
+WHERE NOT EXISTS (SELECT 1 FROM chosen c WHERE c.target_table = t.target_table AND c.customer_id = t.customer_id)
+UNION ALL
+SELECT {', '.join(_ALL)} FROM chosen
+"""
+
+REFRESH_COUNTRY_DERIVED_SQL = f"""
+SELECT target_table, {STAGING_COLS}, {duck_age('dob')} AS age,
+       {duck_period_days('last_consulted_date')} AS days_since_last_consulted
+FROM country_records
+"""
