@@ -226,3 +226,10 @@ SELECT {', '.join(f'coalesce(l.{c}, r.{c}) AS {c}' for c in ['target_table', *ST
 FROM l FULL OUTER JOIN r ON {' AND '.join(f'l.{c} IS NOT DISTINCT FROM r.{c}' for c in ['target_table', *STAGING_COLUMNS])}
 WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)
 """
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids grouped transitively by shared name and birth date."""
+    from carefeed.operators import identity
+
+    return identity.connected_ids(TableSet(spark, tables_dir).staging_records)
