@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carefeed.functions import elapsed_days, period_days
 from carefeed.operators import ingest
-from carefeed.plans._sql import STAGING_COLS, duck_classified, duck_elapsed_days, duck_period_days
+from carefeed.plans._sql import STAGING_COLS, duck_age, duck_classified, duck_elapsed_days, duck_period_days, duck_route
 from carefeed.schema import COMPAT, CORRECTED
 from carefeed.sources.tables import TableSet
 
@@ -134,3 +134,22 @@ FROM (
 ) z
 WHERE compat_date IS DISTINCT FROM corrected_date OR compat_days IS DISTINCT FROM corrected_days
 """
+
+
+def routed_feed(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The whole two-stage computation without storage: which feed records
+    reach each country table, with age and days since consultation."""
+    from carefeed.operators import records
+
+    staged = ingest.parse_lines(TableSet(spark, tables_dir).feed_lines, COMPAT)
+    rows = records.routed(records.with_target_table(records.enrich(staged, as_of, COMPAT)))
+    return rows.select("line_id", "target_table", *records.COUNTRY_COLUMNS)
+
+
+ROUTED_FEED_SQL = f"""
+SELECT line_id, target_table, {STAGING_COLS}, age, days_since_last_consulted FROM (
+  SELECT *, {duck_route('country')} AS target_table, {duck_age('dob')} AS age,
+         {duck_period_days('last_consulted_date')} AS days_since_last_consulted
+  FROM ({duck_classified('compat')}) x WHERE outcome = 'ok'
+) y WHERE target_table IS NOT NULL
+"""
