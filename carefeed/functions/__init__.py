@@ -16,6 +16,7 @@ from carefeed.functions.text import (
     field,
     route_for,
     split_fields,
+    split_stripped,
     strip_whitespace,
     without_trailing_pipes,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "period_days",
     "route_for",
     "split_fields",
+    "split_stripped",
     "strip_whitespace",
     "without_trailing_pipes",
 ]

@@ -27,7 +27,11 @@ def split_fields(c: Column) -> Column:
     pipes alone gives none, so the field count matches a Java
     ``String.split`` of the same text.
     """
-    stripped = strip_whitespace(c)
+    return split_stripped(strip_whitespace(c))
+
+
+def split_stripped(stripped: Column) -> Column:
+    """``split_fields`` of text whose whitespace is already removed."""
     trimmed = without_trailing_pipes(stripped)
     return (
         F.when(stripped == "", F.array(F.lit("")))

@@ -14,7 +14,7 @@ from carefeed.functions import (
     compact_date,
     field,
     last_consulted,
-    split_fields,
+    split_stripped,
     strip_whitespace,
     without_trailing_pipes,
 )
@@ -49,9 +49,16 @@ def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
-def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_fields``: the whitespace-free line split on pipes."""
-    return computed_once(lines, _FIELDS, split_fields(F.col(value)))
+def with_fields(lines: DataFrame, value: str = "value", keep_stripped: bool = False) -> DataFrame:
+    """Add ``_fields``: the whitespace-free line split on pipes.
+
+    The whitespace-free text is computed once and the split reads it, so the
+    regular expression runs once per line; ``keep_stripped`` keeps that text
+    as ``_stripped``.
+    """
+    stripped = computed_once(lines, "_stripped", strip_whitespace(F.col(value)))
+    fields = computed_once(stripped, _FIELDS, split_stripped(F.col("_stripped")))
+    return fields if keep_stripped else fields.drop("_stripped")
 
 
 def record_tag() -> Column:
@@ -182,7 +189,8 @@ def line_content(value: Column) -> Column:
 def detail_contents(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "feed_file")) -> DataFrame:
     """Detail lines with ``content``: lines differing only in whitespace or
     trailing pipes share a content."""
-    return tagged_lines(lines, DETAIL_TAG).select(*keep, line_content(F.col("value")).alias("content"))
+    details = with_fields(lines, keep_stripped=True).filter(record_tag() == DETAIL_TAG)
+    return details.select(*keep, without_trailing_pipes(F.col("_stripped")).alias("content"))
 
 
 def field_rows(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

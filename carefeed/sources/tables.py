@@ -17,11 +17,17 @@ class TableSet:
 
     Tables with a known layout are read with their declared schema, never an
     inferred one, so ids stay text and dates stay dates.
+
+    A scan with fewer splits than the session has task slots (one large row
+    group, say) is spread round-robin over ``min_partitions`` so per-line
+    parsing uses every core; large inputs already have enough splits and
+    are read as they are.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, min_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -31,7 +37,8 @@ class TableSet:
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        return spread(df, self.min_partitions)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -39,6 +46,13 @@ class TableSet:
         return self.read(name)
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` spread over ``min_partitions`` tasks when it has fewer splits."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
