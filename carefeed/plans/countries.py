@@ -16,6 +16,11 @@ from carefeed.sources.tables import TableSet
 
 REPORT_AS_OF = "2024-03-15"
 
+# HyperLogLog sketch size, log2 of its buckets: about 0.8% standard error,
+# so a 5% error bound is six standard errors away. Sketches of small groups
+# stay in their compact sparse form.
+SKETCH_LG_K = 14
+
 
 def _rows(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF, mode: str = COMPAT) -> DataFrame:
     return records.country_rows(TableSet(spark, tables_dir).staging_records, as_of, mode)
@@ -85,7 +90,7 @@ def _per_file_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     staged = ingest.parse_lines(t.feed_lines, COMPAT, keep=("feed_file",))
     per_file = staged.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("_rows"), F.hll_sketch_agg("customer_id", 12).alias("_sketch")
+        F.count(F.lit(1)).alias("_rows"), F.hll_sketch_agg("customer_id", SKETCH_LG_K).alias("_sketch")
     )
     return per_file.join(t.feed_files.select("feed_file", "site_code"), "feed_file")
 
@@ -99,7 +104,7 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     tables = _rows(spark, tables_dir).groupBy("target_table").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 12)).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K)).alias("approx_customers"),
     )
     sites = _per_file_sketches(spark, tables_dir).groupBy("site_code").agg(
         F.sum("_rows").cast("long").alias("rows"),

@@ -65,15 +65,17 @@ def load_new_files(
     files: DataFrame,
     root: str,
     mode: str = COMPAT,
-    commits: int = 4,
+    commits: int = 1,
     stop_after: int | None = None,
     on_commit: Callable[[int], None] | None = None,
 ) -> int:
     """Stage every file of ``files`` the ledger under ``root`` does not name.
 
     Pending files are split by a hash of their path into ``commits`` groups,
-    each staged and recorded as one commit. ``stop_after`` ends the run after
-    that many commits (a planned stop). Returns the commits made.
+    each staged and recorded as one commit. One commit reads the lines once;
+    more commits keep finer progress across stops at the cost of one scan
+    of the lines per commit. ``stop_after`` ends the run after that many
+    commits (a planned stop). Returns the commits made.
     """
     work_root(spark)
     pending = files.select("feed_file").join(_ledger(spark, root).select("feed_file"), "feed_file", "left_anti")

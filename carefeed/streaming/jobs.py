@@ -3,6 +3,7 @@ and keep each customer's latest record."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,14 +49,20 @@ def stage_arrivals(
         lines = _batch_lines(batch, lines_of, with_manifest=False)
         if lines is None:
             return
-        classified = ingest.classify_lines(lines, mode)
-        o = F.col("outcome")
-        batch_output(classified.filter(o == ingest.OK).select("line_id", "feed_file", *STAGING_COLUMNS), f"{out}/staging", batch_id)
-        batch_output(
-            classified.filter(ingest.is_rejected(o)).select("line_id", "feed_file", "value", o.alias("reject_reason")),
-            f"{out}/quarantine",
-            batch_id,
-        )
+        # Two sinks read the batch: parse it once and keep it for both.
+        classified = ingest.classify_lines(lines, mode).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            o = F.col("outcome")
+            batch_output(
+                classified.filter(o == ingest.OK).select("line_id", "feed_file", *STAGING_COLUMNS), f"{out}/staging", batch_id
+            )
+            batch_output(
+                classified.filter(ingest.is_rejected(o)).select("line_id", "feed_file", "value", o.alias("reject_reason")),
+                f"{out}/quarantine",
+                batch_id,
+            )
+        finally:
+            classified.unpersist()
 
     return run_stream(manifests, per_batch, checkpoint, until_caught_up)
 

@@ -238,3 +238,31 @@ def test_route_table_enables_new_country(spark):
     rows = _staging_rows(spark, [_row(country="phil"), _row(country="Phil"), _row(country="AUS"), _row(country=None), _row(country="ind")])
     got = sorted(r["target_table"] for r in records.route_by_table(records.conform_staging(rows), routes).collect())
     assert got == ["table_india_ab", "table_philippines_ab", "table_philippines_ab"]
+
+
+def test_staging_over_jdbc_round_trip(spark, workdir):
+    url = f"jdbc:derby:memory:staging{os.getpid()};create=true"
+    staging = jdbc_table(
+        url, "customer_staging_ab", driver="org.apache.derby.jdbc.EmbeddedDriver", pushDownPredicate="false"
+    )
+    report = jobs.load_staging(_lines(spark, CLEAN), staging)
+    assert report.staged == 5
+    split = jdbc_table(
+        url,
+        "customer_staging_ab",
+        driver="org.apache.derby.jdbc.EmbeddedDriver",
+        pushDownPredicate="false",
+        partitionColumn="open_date",
+        lowerBound="2000-01-01",
+        upperBound="2030-01-01",
+        numPartitions="4",
+    )
+    df = read_staging(spark, split)
+    assert df.count() == 5 and df.schema == STAGING_SCHEMA
+    assert sorted(r["customer_id"] for r in df.collect()) == sorted(["123457", "123458", "123459", "12345", "1256"])
+    target = parquet_table(f"{workdir}/c")
+    jobs.load_countries(spark, staging, target, AS_OF)
+    assert read_country_tables(spark, target).count() == 3
+    with pytest.raises(jobs.MalformedFeedError):
+        jobs.load_staging(_lines(spark, CLEAN + [""]), staging, on_malformed="fail")
+    assert read_staging(spark, staging).count() == 5
