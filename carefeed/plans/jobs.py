@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carefeed.operators import constraints, ingest, records
-from carefeed.schema import COMPAT, COUNTRY_COLUMNS, DEFAULT_ROUTES, check_mode
+from carefeed.schema import COMPAT, DEFAULT_ROUTES, check_mode
 from carefeed.sources.storage import (
     Table,
     append,
     read_country_tables,
     read_staging,
     write_country_tables,
-    write_staging,
 )
 from carefeed.sources.tables import work_root
 
@@ -210,15 +209,3 @@ def table_counts(spark: SparkSession, staging: Table, target: Table, routes: Map
     )
     return staged.unionByName(countries)
 
-
-__all__ = [
-    "COUNTRY_COLUMNS",
-    "MalformedFeedError",
-    "StagingLoadReport",
-    "load_countries",
-    "load_countries_checked",
-    "load_staging",
-    "resolve_as_of",
-    "run_full_load",
-    "table_counts",
-]

@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from carefeed.operators import constraints, records
 from carefeed.plans import jobs, merge, resumable
