@@ -198,3 +198,52 @@ def placeholder_share(staged: DataFrame, files: DataFrame) -> DataFrame:
         F.sum("_staged").cast("long").alias("staged_lines"), F.sum("_placeholder").cast("long").alias("placeholder_lines")
     )
     return per_site.withColumn("share", F.col("placeholder_lines") / F.col("staged_lines"))
+
+
+def site_scorecard(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per sending site: delivery timeliness, resends, line quality, placeholder
+    ids and trailer or header problems, from per-file aggregates."""
+    o = F.col("outcome")
+    classified = ingest.classify_lines(lines).select("feed_file", "outcome", "customer_id")
+    per_file = classified.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(o == ingest.OK).alias("_staged"),
+        F.count_if(ingest.is_rejected(o)).alias("_rejected"),
+        F.count_if((o == ingest.OK) & (F.col("customer_id") == PLACEHOLDER_ID)).alias("_placeholder"),
+    )
+    trailers = trailer_counts(lines, files).select("feed_file", (F.col("status") != "match").alias("_trailer_bad"))
+    headers = header_checks(lines, files).select(
+        "feed_file", (~F.col("header_first") | ~F.coalesce(F.col("labels_ok"), F.lit(False))).alias("_header_bad")
+    )
+    per_file = (
+        files.select(
+            "feed_file",
+            "site_code",
+            (days_late(F.col("received_at"), F.col("feed_date")) >= 1).alias("_late"),
+            F.col("resend_of").isNotNull().alias("_resent"),
+        )
+        .join(per_file, "feed_file", "left")
+        .join(trailers, "feed_file", "left")
+        .join(headers, "feed_file", "left")
+    )
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    out = per_file.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("_late").alias("late_files"),
+        F.count_if("_resent").alias("resent_files"),
+        F.count_if("_trailer_bad").alias("trailer_problems"),
+        F.count_if("_header_bad").alias("header_problems"),
+        total("_lines").alias("lines"),
+        total("_staged").alias("staged_lines"),
+        total("_rejected").alias("rejected_lines"),
+        total("_placeholder").alias("placeholder_lines"),
+    )
+    return out.withColumns(
+        {
+            "reject_rate": F.when(F.col("lines") > 0, F.col("rejected_lines") / F.col("lines")),
+            "placeholder_share": F.when(F.col("staged_lines") > 0, F.col("placeholder_lines") / F.col("staged_lines")),
+        }
+    )

@@ -193,3 +193,42 @@ SELECT f.site_code, count(*) AS staged_lines, count(*) FILTER (WHERE o.customer_
        count(*) FILTER (WHERE o.customer_id = '000000000') / count(*) AS share
 FROM outcomes o JOIN feed_files f USING (feed_file) WHERE o.outcome = 'ok' GROUP BY f.site_code
 """
+
+
+def site_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sending site: late and resent files, reject rate,
+    placeholder share, and files with trailer or header problems."""
+    t = TableSet(spark, tables_dir)
+    return delivery.site_scorecard(t.feed_lines, t.feed_files)
+
+
+SITE_SCORECARD_SQL = f"""WITH {_OUTCOMES},
+per_file AS (
+  SELECT feed_file, count(*) AS lines, count(*) FILTER (WHERE outcome = 'ok') AS staged,
+         count(*) FILTER (WHERE outcome NOT IN ('ok', 'skip')) AS rejected,
+         count(*) FILTER (WHERE outcome = 'ok' AND customer_id = '000000000') AS placeholder,
+         count(*) FILTER (WHERE tag = 'D') AS details,
+         arg_max(fields[3], line_no) FILTER (WHERE tag = 'T') AS last_count,
+         count(*) FILTER (WHERE tag = 'H') AS headers,
+         bool_or(line_no = 1 AND tag = 'H') AS first_is_header,
+         bool_and(len(fields) = 12 AND fields[3:12] = {_EXPECTED}) FILTER (WHERE tag = 'H') AS labels_ok
+  FROM outcomes GROUP BY feed_file
+),
+f AS (
+  SELECT f.site_code, {_UTC_DATE} - f.feed_date - 1 >= 1 AS late, f.resend_of IS NOT NULL AS resent,
+         coalesce(p.lines, 0) AS lines, coalesce(p.staged, 0) AS staged, coalesce(p.rejected, 0) AS rejected,
+         coalesce(p.placeholder, 0) AS placeholder,
+         coalesce(CASE WHEN regexp_full_match(p.last_count, '[0-9]+') THEN TRY_CAST(p.last_count AS BIGINT) END
+                  IS DISTINCT FROM coalesce(p.details, 0), true) AS trailer_bad,
+         NOT coalesce(p.first_is_header, false) OR NOT coalesce(p.labels_ok, false) AS header_bad
+  FROM feed_files f LEFT JOIN per_file p USING (feed_file)
+)
+SELECT site_code, count(*) AS files, count(*) FILTER (WHERE late) AS late_files,
+       count(*) FILTER (WHERE resent) AS resent_files, count(*) FILTER (WHERE trailer_bad) AS trailer_problems,
+       count(*) FILTER (WHERE header_bad) AS header_problems, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(staged) AS BIGINT) AS staged_lines, CAST(sum(rejected) AS BIGINT) AS rejected_lines,
+       CAST(sum(placeholder) AS BIGINT) AS placeholder_lines,
+       CASE WHEN sum(lines) > 0 THEN sum(rejected) / sum(lines) END AS reject_rate,
+       CASE WHEN sum(staged) > 0 THEN sum(placeholder) / sum(staged) END AS placeholder_share
+FROM f GROUP BY site_code
+"""
