@@ -18,16 +18,20 @@ class TableSet:
     Tables with a known layout are read with their declared schema, never an
     inferred one, so ids stay text and dates stay dates.
 
-    A scan with fewer splits than the session has task slots (one large row
-    group, say) is spread round-robin over ``min_partitions`` so per-line
-    parsing uses every core; large inputs already have enough splits and
-    are read as they are.
+    A small input read as fewer splits than the session has task slots (one
+    large row group, say) is spread round-robin so per-line parsing uses
+    more cores: one task per ``spread_bytes`` of input, at most
+    ``min_partitions`` tasks. Large inputs already have enough splits and
+    are read as they are, and tiny tables stay in one task.
     """
 
-    def __init__(self, spark: SparkSession, root: str, min_partitions: int | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, min_partitions: int | None = None, spread_bytes: int = 1 << 20
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
+        self.spread_bytes = spread_bytes
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -38,7 +42,11 @@ class TableSet:
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.parquet(self.path(name))
-        return spread(df, self.min_partitions)
+        splits = df.rdd.getNumPartitions()
+        if splits >= self.min_partitions:
+            return df
+        wanted = min(self.min_partitions, -(-input_bytes(self.spark, self.path(name)) // self.spread_bytes))
+        return df.repartition(wanted) if wanted > splits else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -46,11 +54,12 @@ class TableSet:
         return self.read(name)
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """``df`` spread over ``min_partitions`` tasks when it has fewer splits."""
-    if df.rdd.getNumPartitions() >= min_partitions:
-        return df
-    return df.repartition(min_partitions)
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -61,7 +61,8 @@ def test_detail_filter_reads_two_columns(spark, small):
     assert "ReadSchema: struct<line_id:bigint,value:string>" in text
 
 
-def test_small_scans_are_spread_large_ones_are_not(spark, small):
-    spread = TableSet(spark, small, min_partitions=8).feed_lines
-    assert spread.rdd.getNumPartitions() == 8
+def test_small_scans_are_spread_by_size(spark, small):
+    tables = TableSet(spark, small, min_partitions=8, spread_bytes=16 << 10)
+    assert tables.feed_lines.rdd.getNumPartitions() == 5
+    assert tables.route_codes.rdd.getNumPartitions() == 1
     assert TableSet(spark, small, min_partitions=1).feed_lines.rdd.getNumPartitions() == 1
