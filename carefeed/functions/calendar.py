@@ -94,7 +94,8 @@ def last_consulted(raw: Column, open_date: Column, mode: str = COMPAT) -> Column
     """Last consultation date of a feed record.
 
     NULL when field 5 is empty. Otherwise, in ``compat`` mode, the open date
-    (the original job parsed the wrong field); in ``corrected`` mode field 5
+    (field 5 is only tested for emptiness, which is how existing staging rows
+    were loaded); in ``corrected`` mode field 5
     itself as a compact date.
     """
     if check_mode(mode) == COMPAT:

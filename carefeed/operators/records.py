@@ -115,7 +115,7 @@ def _text(c: Column) -> Column:
 
 
 def audit_lines(enriched: DataFrame) -> DataFrame:
-    """One ``line`` per enriched row in the console format of the original job.
+    """One ``line`` per enriched row in the console audit format.
 
     Strings in single quotes (NULL prints null), ISO dates or null, plain
     integers, and no escaping of quotes inside values.

@@ -5,8 +5,9 @@ the staging table; malformed lines are quarantined or fail the load.
 Stage 2 (``load_countries``): the whole staging table -> age and days since
 consultation -> appended to the table of each routed country.
 
-Both stages append and never deduplicate, so reruns compound exactly as the
-original job's do; see ``incremental`` and ``merge`` for loads that do not.
+Both stages append and never deduplicate, so reruns compound: after n runs
+staging holds n copies of each line's row and a country table n(n+1)/2; see
+``resumable`` and ``merge`` for loads that do not.
 """
 
 from __future__ import annotations

@@ -1,7 +1,6 @@
 """Staging and country table storage: Parquet folders or JDBC tables.
 
-Both sinks append and never deduplicate or truncate, as the original load
-does. A Parquet folder is committed by Spark's output committer, so a failed
+Both sinks append and never deduplicate or truncate. A Parquet folder is committed by Spark's output committer, so a failed
 write leaves it unchanged; a JDBC append commits per partition and is
 at-least-once under task retries.
 """
