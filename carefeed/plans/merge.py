@@ -1,7 +1,8 @@
 """Country-table maintenance: upsert by customer and refresh of derived values.
 
-Both jobs write a new version of the country tables to ``out`` (Spark
-cannot overwrite a folder it is reading); switching readers to it is the
+Both jobs write a new version of the country tables to ``out``, which must
+not exist yet (Spark cannot overwrite a folder it is reading, and nothing
+already stored is deleted); switching readers to the new version is the
 caller's step.
 """
 
@@ -31,7 +32,7 @@ def upsert_countries(
     the rest as stored."""
     fresh = records.country_rows(staging, resolve_as_of(as_of), mode, routes)
     merged = dedupe.merge_country_rows(current.select("target_table", *COUNTRY_COLUMNS), fresh)
-    write_country_tables(merged, out, routes, mode="overwrite")
+    write_country_tables(merged, out, routes, mode="error")
 
 
 def refresh_countries(
@@ -39,4 +40,4 @@ def refresh_countries(
 ) -> None:
     """Recompute age and days since consultation of stored rows at ``as_of``."""
     refreshed = records.enrich(current.select("target_table", *records.STAGING_COLUMNS), resolve_as_of(as_of), COMPAT)
-    write_country_tables(refreshed.select("target_table", *COUNTRY_COLUMNS), out, routes, mode="overwrite")
+    write_country_tables(refreshed.select("target_table", *COUNTRY_COLUMNS), out, routes, mode="error")

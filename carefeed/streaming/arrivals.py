@@ -10,10 +10,12 @@ each micro-batch consumed, and processes every micro-batch with
 * the batch's file paths (bounded by ``max_files_per_trigger``) select
   the lines of exactly those files, so a batch reads its own files and
   nothing else;
-* every output of batch ``N`` is written to ``.../batch_id=N`` with
-  overwrite, so a batch replayed after a failure replaces its own output
-  instead of adding to it. Together with the checkpoint this gives
-  exactly-once results across stops and restarts.
+* every output of batch ``N`` is written to a new folder
+  ``.../batch_id=N/attempt=<id>``; nothing is ever deleted. A batch
+  replayed after a failure covers the same files (the checkpoint's offset
+  log fixes them), so all attempts of a batch hold the same rows, and
+  readers keep one attempt per batch. Together with the checkpoint this
+  gives exactly-once results across stops and restarts.
 
 Results that span batches (counts per site and day, latest state per
 customer) are folded from the per-batch outputs, which combine associatively.
@@ -21,10 +23,12 @@ customer) are folded from the per-batch outputs, which combine associatively.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carefeed.schema import FEED_FILE_SCHEMA
@@ -65,8 +69,23 @@ def text_lines(spark: SparkSession) -> LineSource:
 
 
 def batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's output so that a replay of the batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write one attempt of one batch's output into a folder of its own."""
+    df.write.parquet(f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, schema: T.StructType, folder: str) -> DataFrame:
+    """The rows of every batch, one attempt per batch (the smallest id).
+
+    The choice is an aggregate over the two partition columns, joined back
+    on them; ``batch_id`` stays as a column, ``attempt`` is dropped.
+    """
+    from carefeed.sources.storage import read_parquet
+
+    full = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True)])
+    rows = read_parquet(spark, full, [folder])
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    kept = rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    return kept.select(*[f.name for f in schema.fields])
 
 
 def run_stream(

@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carefeed.operators import ingest
 from carefeed.operators.delivery import utc_hour_start
 from carefeed.schema import COMPAT, STAGING_COLUMNS, struct_of
-from carefeed.sources.storage import read_parquet
-from carefeed.streaming.arrivals import LineSource, batch_output, batch_paths, run_stream
+from carefeed.streaming.arrivals import LineSource, batch_output, batch_paths, read_batches, run_stream
 
 # A file is in time for its business date until midnight UTC starting
 # feed_date + 8 days; later files are left out of the daily counts.
@@ -68,7 +67,7 @@ def stage_arrivals(
 
 
 def staged_rows(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet(spark, STAGED_STREAM_SCHEMA, [f"{out}/staging"]).select("line_id", "feed_file", *STAGING_COLUMNS)
+    return read_batches(spark, STAGED_STREAM_SCHEMA, f"{out}/staging").select("line_id", "feed_file", *STAGING_COLUMNS)
 
 
 def too_late(received_at, feed_date):
@@ -128,14 +127,14 @@ def count_daily(
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    partials = read_parquet(spark, DAILY_SCHEMA, [f"{out}/daily"])
+    partials = read_batches(spark, DAILY_SCHEMA, f"{out}/daily")
     return partials.groupBy("site_code", "feed_date").agg(
         F.sum("files").cast("long").alias("files"), F.sum("staged_lines").cast("long").alias("staged_lines")
     )
 
 
 def late_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet(spark, LATE_SCHEMA, [f"{out}/late"]).drop("batch_id")
+    return read_batches(spark, LATE_SCHEMA, f"{out}/late").drop("batch_id")
 
 
 MONITOR_SCHEMA = _fields(
@@ -171,7 +170,7 @@ def monitor_quality(
 
 
 def quality_by_hour(spark: SparkSession, out: str) -> DataFrame:
-    partials = read_parquet(spark, MONITOR_SCHEMA, [f"{out}/monitor"])
+    partials = read_batches(spark, MONITOR_SCHEMA, f"{out}/monitor")
     return partials.groupBy("site_code", "window_start").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("staged_lines", "skipped_lines", "rejected_lines")]
     )
@@ -223,13 +222,13 @@ def track_customers(
 
 def current_customers(spark: SparkSession, out: str) -> DataFrame:
     """Fold the per-batch changes into one current row per customer id."""
-    changes = read_parquet(spark, STATE_SCHEMA, [f"{out}/changes"])
+    changes = read_batches(spark, STATE_SCHEMA, f"{out}/changes")
     state = changes.groupBy("customer_id").agg(F.max("last").alias("last"), F.sum("updates").cast("long").alias("updates"))
     cols = ["line_id", "feed_file", *[c for c in STAGING_COLUMNS if c != "customer_id"]]
     return state.select("customer_id", *[F.col("last")[c].alias(c) for c in cols], "updates")
 
 
 def write_current_customers(spark: SparkSession, out: str, table_path: str) -> DataFrame:
-    """Materialise the current state as a table and return it."""
-    current_customers(spark, out).write.mode("overwrite").parquet(table_path)
+    """Materialise the current state as a new table at ``table_path`` and return it."""
+    current_customers(spark, out).write.parquet(table_path)
     return spark.read.parquet(table_path)

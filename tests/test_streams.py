@@ -90,3 +90,16 @@ def test_stream_results_do_not_depend_on_batch_size(spark, workdir):
     jobs.count_daily(arrivals.manifest_stream(spark, landing, 100), arrivals.table_lines(lines), out, os.path.join(workdir, "ck"))
     got = sorted(tuple(r) for r in jobs.daily_counts(spark, out).collect())
     assert got == [("S1", dt.date(2024, 1, 1), 3, 4), ("S2", dt.date(2024, 1, 2), 1, 0)]
+
+
+def test_replayed_batch_is_read_once(spark, workdir):
+    from pyspark.sql import types as T
+
+    folder = os.path.join(workdir, "partials")
+    df = spark.createDataFrame([("S1", 3)], "site_code string, n long")
+    arrivals.batch_output(df, folder, 0)
+    arrivals.batch_output(df, folder, 0)
+    arrivals.batch_output(df, folder, 1)
+    schema = T.StructType([T.StructField("site_code", T.StringType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
+    got = sorted(tuple(r) for r in arrivals.read_batches(spark, schema, folder).collect())
+    assert got == [("S1", 3, 0), ("S1", 3, 1)]
