@@ -1,0 +1 @@
+"""Reading input tables and reading or writing staging and country tables."""

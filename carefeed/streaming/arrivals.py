@@ -84,7 +84,9 @@ def read_batches(spark: SparkSession, schema: T.StructType, folder: str) -> Data
     full = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True)])
     rows = read_parquet(spark, full, [folder])
     chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    kept = rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    # One row per batch ever run: it grows with the stream's age, so the
+    # planner chooses between broadcast and shuffle by its size.
+    kept = rows.join(chosen, ["batch_id", "attempt"], "left_semi")
     return kept.select(*[f.name for f in schema.fields])
 
 
