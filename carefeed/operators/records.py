@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefeed.functions import age_years, country_key, days_since, route_for
+from carefeed.sources.tables import broadcast_if_small
 from carefeed.schema import (
     COMPAT,
     COUNTRY_COLUMNS,
@@ -100,10 +101,7 @@ def route_by_table(df: DataFrame, route_codes: DataFrame, max_broadcast_rows: in
     The route table is broadcast only after its row count is checked; a
     larger table is joined by shuffle.
     """
-    routes = enabled_routes(route_codes)
-    from carefeed.sources.tables import broadcast_if_small
-
-    routes = broadcast_if_small(routes, max_broadcast_rows)
+    routes = broadcast_if_small(enabled_routes(route_codes), max_broadcast_rows)
     keyed = df.withColumn("_route_key", country_key(F.col("country")))
     return keyed.join(routes, keyed["_route_key"] == routes["_route_code"], "inner").drop(
         "_route_key", "_route_code"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.operators import constraints, dedupe, quality, records
+from carefeed.operators import constraints, dedupe, identity, quality, records
 from carefeed.plans._sql import (
     COUNTRY_COLS,
     STAGING_COLS,
@@ -230,6 +230,4 @@ WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)
 
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids grouped transitively by shared name and birth date."""
-    from carefeed.operators import identity
-
     return identity.connected_ids(TableSet(spark, tables_dir).staging_records)

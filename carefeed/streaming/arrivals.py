@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carefeed.schema import FEED_FILE_SCHEMA
+from carefeed.sources.storage import read_feed_text, read_parquet
 
 LineSource = Callable[[list[str]], DataFrame]
 
@@ -60,7 +61,6 @@ def table_lines(lines: DataFrame) -> LineSource:
 
 def text_lines(spark: SparkSession) -> LineSource:
     """Lines of the named files read as text from their paths."""
-    from carefeed.sources.storage import read_feed_text
 
     def lines_of(paths: list[str]) -> DataFrame:
         return read_feed_text(spark, paths)
@@ -79,8 +79,6 @@ def read_batches(spark: SparkSession, schema: T.StructType, folder: str) -> Data
     The choice is an aggregate over the two partition columns, joined back
     on them; ``batch_id`` stays as a column, ``attempt`` is dropped.
     """
-    from carefeed.sources.storage import read_parquet
-
     full = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True)])
     rows = read_parquet(spark, full, [folder])
     chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
