@@ -33,11 +33,10 @@ def split_fields(c: Column) -> Column:
 def split_stripped(stripped: Column) -> Column:
     """``split_fields`` of text whose whitespace is already removed."""
     trimmed = without_trailing_pipes(stripped)
-    return (
-        F.when(stripped == "", F.array(F.lit("")))
-        .when(trimmed == "", F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, r"\|"))
-    )
+    # Splitting empty text gives one empty field, as for an empty line; only
+    # a line of pipes alone, empty once trailing pipes go, has no fields.
+    only_pipes = (trimmed == "") & (stripped != "")
+    return F.when(only_pipes, F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\|"))
 
 
 def field(fields: Column, pos: int) -> Column:

@@ -115,8 +115,8 @@ def load_staging(
     append(classified.filter(o == ingest.OK).select(*columns), staging)
     report = _report(obs)
     if quarantine is not None and report.rejected:
-        rejected = ingest.feed_rejects(lines, mode, keep=tuple(c for c in ("line_id", "feed_file", "line_no") if c in lines.columns) + ("value",))
-        append(rejected, quarantine)
+        ids = tuple(c for c in ("line_id", "feed_file", "line_no") if c in lines.columns)
+        append(ingest.feed_rejects(lines, mode, keep=(*ids, "value")), quarantine)
     return report
 
 

@@ -132,9 +132,8 @@ def write_country_tables(
     try:
         for name in sorted(set(routes.values())):
             part = cached.filter(F.col("target_table") == name).select(*COUNTRY_COLUMNS)
-            append(part, target.with_table(name)) if mode == "append" else part.write.format("jdbc").options(
-                **dict(target.options)
-            ).option("url", target.url).option("dbtable", name).mode(mode).save()
+            writer = part.write.format("jdbc").options(**dict(target.options))
+            writer.option("url", target.url).option("dbtable", name).mode(mode).save()
     finally:
         cached.unpersist()
 
