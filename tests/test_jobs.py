@@ -265,3 +265,27 @@ def test_staging_over_jdbc_round_trip(spark, workdir):
     with pytest.raises(jobs.MalformedFeedError):
         jobs.load_staging(_lines(spark, CLEAN + [""]), staging, on_malformed="fail")
     assert read_staging(spark, staging).count() == 5
+
+
+def test_fanout_appends_one_folder_per_table(spark, workdir):
+    staging, target = parquet_table(f"{workdir}/s"), parquet_table(f"{workdir}/c")
+    _staging_rows(spark, [_row(cid="1"), _row(cid="2", country="aus"), _row(cid="3", country="PHIL")]).write.parquet(staging.path)
+    jobs.load_countries(spark, staging, target, AS_OF)
+    assert sorted(p for p in os.listdir(target.path) if p.startswith("target_table=")) == [
+        "target_table=table_australia_ab", "target_table=table_india_ab"
+    ]
+    jobs.load_countries(spark, staging, target, AS_OF)
+    rows = read_country_tables(spark, target).collect()
+    assert sorted(r["customer_id"] for r in rows) == ["1", "1", "2", "2"]
+    assert {r["country"] for r in rows} == {"IND", "aus"}
+
+
+def test_audit_written_only_when_asked(spark, workdir):
+    staging, target = parquet_table(f"{workdir}/s"), parquet_table(f"{workdir}/c")
+    _staging_rows(spark, [_row(cid="1"), _row(cid="3", country="PHIL")]).write.parquet(staging.path)
+    jobs.load_countries(spark, staging, target, AS_OF)
+    assert not os.path.exists(f"{workdir}/audit")
+    jobs.load_countries(spark, staging, parquet_table(f"{workdir}/c2"), AS_OF, audit_path=f"{workdir}/audit")
+    lines = sorted(r["value"] for r in spark.read.text(f"{workdir}/audit").collect())
+    assert len(lines) == 2 and all(x.startswith("Updated Customer : Customer{customerName='Ana'") for x in lines)
+    assert any("country='PHIL'" in x for x in lines)
