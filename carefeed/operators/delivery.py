@@ -23,11 +23,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding an instant."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR)
-
-
 def lag_hours(received_at: Column, feed_date: Column) -> Column:
     """Hours from midnight UTC starting ``feed_date`` to ``received_at``."""
     start = F.unix_date(feed_date).cast("long") * _MICROS_PER_DAY

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carefeed.operators import ingest
-from carefeed.operators.delivery import utc_hour_start
 from carefeed.schema import COMPAT, STAGING_COLUMNS, struct_of
 from carefeed.streaming.arrivals import LineSource, batch_output, batch_paths, read_batches, run_stream
 
@@ -159,7 +158,9 @@ def monitor_quality(
             return
         o = F.col("outcome")
         classified = ingest.classify_lines(lines, COMPAT)
-        partial = classified.groupBy("site_code", utc_hour_start(F.col("received_at")).alias("window_start")).agg(
+        # Tumbling one-hour event-time windows; they align to the epoch, so to UTC hours.
+        hour = F.window("received_at", "1 hour")["start"]
+        partial = classified.groupBy("site_code", hour.alias("window_start")).agg(
             F.count_if(o == ingest.OK).alias("staged_lines"),
             F.count_if(o == ingest.SKIP).alias("skipped_lines"),
             F.count_if(ingest.is_rejected(o)).alias("rejected_lines"),
