@@ -168,4 +168,12 @@ def read_feed_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     df = spark.read.format("text").load(paths)
-    return df.select(F.col("_metadata.file_path").alias("feed_file"), F.col("value"))
+    # The metadata path is URL-encoded; decoded it equals ``qualified_path``.
+    return df.select(F.url_decode(F.col("_metadata.file_path")).alias("feed_file"), F.col("value"))
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme and authority, as readers report it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()

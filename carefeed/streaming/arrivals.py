@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carefeed.schema import FEED_FILE_SCHEMA
-from carefeed.sources.storage import read_feed_text, read_parquet
+from carefeed.sources.storage import qualified_path, read_feed_text, read_parquet
 
 LineSource = Callable[[list[str]], DataFrame]
 
@@ -60,10 +60,23 @@ def table_lines(lines: DataFrame) -> LineSource:
 
 
 def text_lines(spark: SparkSession) -> LineSource:
-    """Lines of the named files read as text from their paths."""
+    """Lines of the named files read as text from their paths.
+
+    A distributed text read does not number lines, so ``line_id`` and
+    ``line_no`` are NULL; ``feed_file`` is the path as the manifest names it.
+    """
 
     def lines_of(paths: list[str]) -> DataFrame:
-        return read_feed_text(spark, paths)
+        # The reader reports qualified paths; map them back to the manifest's.
+        named = spark.createDataFrame([(qualified_path(spark, p), p) for p in paths], "_read string, feed_file string")
+        read = read_feed_text(spark, paths).withColumnRenamed("feed_file", "_read")
+        joined = read.join(F.broadcast(named), "_read")
+        return joined.select(
+            F.lit(None).cast("long").alias("line_id"),
+            "feed_file",
+            F.lit(None).cast("int").alias("line_no"),
+            "value",
+        )
 
     return lines_of
 

@@ -103,3 +103,24 @@ def test_replayed_batch_is_read_once(spark, workdir):
     schema = T.StructType([T.StructField("site_code", T.StringType()), T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
     got = sorted(tuple(r) for r in arrivals.read_batches(spark, schema, folder).collect())
     assert got == [("S1", 3, 0), ("S1", 3, 1)]
+
+
+def test_stage_arrivals_from_text_files(spark, workdir):
+    inbound = os.path.join(workdir, "inbound")
+    os.makedirs(inbound)
+    paths = []
+    for name, values in LINES.items():
+        path = os.path.join(inbound, f"{name}.txt")
+        with open(path, "w") as f:
+            f.write("\n".join(values) + "\n")
+        paths.append(path)
+    manifest = [(p, "S1", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2, i, 0, tzinfo=UTC), None) for i, p in enumerate(paths)]
+    files = spark.createDataFrame(manifest, "feed_file string, site_code string, feed_date date, received_at timestamp, resend_of string")
+    landing = os.path.join(workdir, "landing")
+    files.coalesce(1).write.parquet(landing)
+    out = os.path.join(workdir, "out")
+    jobs.stage_arrivals(arrivals.manifest_stream(spark, landing, 10), arrivals.text_lines(spark), out, os.path.join(workdir, "ck"))
+    staged = jobs.staged_rows(spark, out).collect()
+    assert sorted((os.path.basename(r["feed_file"]), r["customer_id"]) for r in staged) == [
+        ("a.txt", "1"), ("a.txt", "2"), ("a_r1.txt", "1"), ("b.txt", "1"), ("c.txt", "4")
+    ]
