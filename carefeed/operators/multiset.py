@@ -22,8 +22,9 @@ def expand_copies(df: DataFrame, count_col: str, block: int = _BLOCK) -> DataFra
         "_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / block).cast("long")))
     )
     size = F.least(F.lit(block).cast("long"), n - F.col("_block") * block).cast("int")
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.withColumn("_size", size).repartition(tasks)
+    # Rebalance: a round-robin shuffle that adaptive execution sizes, merging
+    # small partitions and splitting large ones.
+    blocks = blocks.withColumn("_size", size).hint("rebalance")
     copies = blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_size"))))
     return copies.drop("_block", "_size", "_copy", count_col)
 
