@@ -81,8 +81,7 @@ def header_checks(lines: DataFrame, files: DataFrame) -> DataFrame:
     df = ingest.with_fields(lines)
     f = F.col("_fields")
     is_header = _tag() == HEADER_TAG
-    expected = F.array(*[F.lit(x) for x in HEADER_LABELS])
-    labels_match = (F.size(f) == len(HEADER_LABELS) + 2) & (F.slice(f, 3, len(HEADER_LABELS)) == expected)
+    labels_match = _header_matches(f)
     per_file = df.groupBy("feed_file").agg(
         F.count_if(is_header).alias("_headers"),
         F.max(F.when(F.col("line_no") == 1, is_header)).alias("_first"),
@@ -113,10 +112,15 @@ def duplicate_details(lines: DataFrame) -> DataFrame:
 def resend_diff(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per resent file: detail records kept, added and dropped against the
     file it replaces, comparing the two files' multisets of contents."""
-    counts = ingest.detail_contents(lines, keep=("feed_file",)).groupBy("feed_file", "content").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
     resent = files.filter(F.col("resend_of").isNotNull()).select("feed_file", "resend_of")
+    # Only resent files and the files they replace are compared: select their
+    # lines before counting contents, so other files' lines never shuffle.
+    involved = resent.select("feed_file").union(resent.select(F.col("resend_of").alias("feed_file"))).distinct()
+    counts = (
+        ingest.detail_contents(lines.join(involved, "feed_file", "left_semi"), keep=("feed_file",))
+        .groupBy("feed_file", "content")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     new = resent.join(counts.withColumnRenamed("_n", "_new"), "feed_file")
     old = resent.join(
         counts.select(F.col("feed_file").alias("resend_of"), "content", F.col("_n").alias("_old")), "resend_of"
@@ -195,42 +199,53 @@ def placeholder_share(staged: DataFrame, files: DataFrame) -> DataFrame:
     return per_site.withColumn("share", F.col("placeholder_lines") / F.col("staged_lines"))
 
 
+def _header_matches(f: Column) -> Column:
+    expected = F.array(*[F.lit(x) for x in HEADER_LABELS])
+    return (F.size(f) == len(HEADER_LABELS) + 2) & (F.slice(f, 3, len(HEADER_LABELS)) == expected)
+
+
 def site_scorecard(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per sending site: delivery timeliness, resends, line quality, placeholder
-    ids and trailer or header problems, from per-file aggregates."""
+    ids and trailer or header problems.
+
+    One pass over the lines: every per-file measure (outcomes, last trailer,
+    headers) is one aggregate per file, joined with the manifest and summed
+    per site.
+    """
     o = F.col("outcome")
-    classified = ingest.classify_lines(lines).select("feed_file", "outcome", "customer_id")
+    f = F.col("_fields")
+    tag = F.get(f, 1)
+    classified = ingest.classify_lines(lines, keep_fields=True)
     per_file = classified.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(o == ingest.OK).alias("_staged"),
         F.count_if(ingest.is_rejected(o)).alias("_rejected"),
         F.count_if((o == ingest.OK) & (F.col("customer_id") == PLACEHOLDER_ID)).alias("_placeholder"),
+        F.count_if(tag == DETAIL_TAG).alias("_details"),
+        F.max(F.when(tag == TRAILER_TAG, F.struct(F.col("line_no"), F.get(f, 2).alias("count")))).alias("_last"),
+        F.max(F.when(F.col("line_no") == 1, tag == HEADER_TAG)).alias("_first"),
+        F.bool_and(F.when(tag == HEADER_TAG, _header_matches(f))).alias("_labels_ok"),
     )
-    trailers = trailer_counts(lines, files).select("feed_file", (F.col("status") != "match").alias("_trailer_bad"))
-    headers = header_checks(lines, files).select(
-        "feed_file", (~F.col("header_first") | ~F.coalesce(F.col("labels_ok"), F.lit(False))).alias("_header_bad")
-    )
-    per_file = (
-        files.select(
-            "feed_file",
-            "site_code",
-            (days_late(F.col("received_at"), F.col("feed_date")) >= 1).alias("_late"),
-            F.col("resend_of").isNotNull().alias("_resent"),
-        )
-        .join(per_file, "feed_file", "left")
-        .join(trailers, "feed_file", "left")
-        .join(headers, "feed_file", "left")
-    )
+    declared_text = F.col("_last")["count"]
+    declared = F.when(declared_text.rlike(r"^[0-9]+$"), declared_text.try_cast("long"))
+    trailer_bad = F.coalesce(declared != F.coalesce(F.col("_details"), F.lit(0)), F.lit(True))
+    header_bad = ~F.coalesce(F.col("_first"), F.lit(False)) | ~F.coalesce(F.col("_labels_ok"), F.lit(False))
+    joined = files.select(
+        "feed_file",
+        "site_code",
+        (days_late(F.col("received_at"), F.col("feed_date")) >= 1).alias("_late"),
+        F.col("resend_of").isNotNull().alias("_resent"),
+    ).join(per_file, "feed_file", "left")
 
     def total(c: str) -> Column:
         return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
-    out = per_file.groupBy("site_code").agg(
+    out = joined.groupBy("site_code").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if("_late").alias("late_files"),
         F.count_if("_resent").alias("resent_files"),
-        F.count_if("_trailer_bad").alias("trailer_problems"),
-        F.count_if("_header_bad").alias("header_problems"),
+        F.count_if(trailer_bad).alias("trailer_problems"),
+        F.count_if(header_bad).alias("header_problems"),
         total("_lines").alias("lines"),
         total("_staged").alias("staged_lines"),
         total("_rejected").alias("rejected_lines"),

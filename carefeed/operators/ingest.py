@@ -82,7 +82,7 @@ def _reason(mode: str) -> Column:
     return chain.when(d["dob"].isNull(), F.lit(BAD_DOB))
 
 
-def classify_lines(lines: DataFrame, mode: str = COMPAT) -> DataFrame:
+def classify_lines(lines: DataFrame, mode: str = COMPAT, keep_fields: bool = False) -> DataFrame:
     """Every input column plus ``outcome`` and the ten typed staging columns.
 
     ``outcome`` is ``ok`` for a staged detail record, ``skip`` for a line
@@ -91,6 +91,7 @@ def classify_lines(lines: DataFrame, mode: str = COMPAT) -> DataFrame:
     ``too_few_fields`` (under 12), ``bad_open_date``,
     ``bad_last_consulted_date`` (corrected mode only) and ``bad_dob``.
     The typed columns are meaningful only where ``outcome`` is ``ok``.
+    ``keep_fields`` also keeps the split line as ``_fields``.
     """
     mode = check_mode(mode)
     passthrough = lines.columns
@@ -127,6 +128,7 @@ def classify_lines(lines: DataFrame, mode: str = COMPAT) -> DataFrame:
         *[F.col(c) for c in passthrough],
         outcome.alias("outcome"),
         *[typed[c].alias(c) for c in STAGING_COLUMNS],
+        *([f] if keep_fields else []),
     )
 
 
