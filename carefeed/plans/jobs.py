@@ -54,19 +54,23 @@ def resolve_as_of(as_of=None) -> dt.date:
 
 def _counting(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
+    return df.observe(obs, *_outcome_counts(df)), obs
+
+
+def _outcome_counts(df: DataFrame) -> list:
     o = F.col("outcome")
-    observed = df.observe(
-        obs,
+    return [
         F.count(F.lit(1)).alias("lines"),
         F.count_if(o == ingest.OK).alias("staged"),
         F.count_if(o == ingest.SKIP).alias("skipped"),
         F.count_if(ingest.is_rejected(o)).alias("rejected"),
-    )
-    return observed, obs
+    ]
 
 
-def _report(obs: Observation) -> StagingLoadReport:
-    m = obs.get
+def _report(obs: Observation, classified: DataFrame, staging: Table) -> StagingLoadReport:
+    # Observed metrics ride along a Parquet write. A JDBC write runs through
+    # the RDD API, which does not report them, so count in one aggregate.
+    m = obs.get if staging.format == "parquet" else classified.agg(*_outcome_counts(classified)).first().asDict()
     return StagingLoadReport(int(m["lines"]), int(m["staged"]), int(m["skipped"]), int(m["rejected"]))
 
 
@@ -90,7 +94,8 @@ def load_staging(
     """
     check_mode(mode)
     columns = [*keep, *records.STAGING_COLUMNS]
-    classified, obs = _counting(ingest.classify_lines(lines, mode), "staging_load")
+    plain = ingest.classify_lines(lines, mode)
+    classified, obs = _counting(plain, "staging_load")
     o = F.col("outcome")
     if on_malformed == "fail":
         if staging.format != "parquet":
@@ -109,11 +114,11 @@ def load_staging(
                 reason = text.split("malformed feed line: ", 1)[1].split()[0].strip("'\".,")
                 raise MalformedFeedError(f"malformed feed line: {reason}") from None
             raise
-        return _report(obs)
+        return _report(obs, plain, staging)
     if on_malformed != "skip":
         raise ValueError("on_malformed must be 'skip' or 'fail'")
     append(classified.filter(o == ingest.OK).select(*columns), staging)
-    report = _report(obs)
+    report = _report(obs, plain, staging)
     if quarantine is not None and report.rejected:
         ids = tuple(c for c in ("line_id", "feed_file", "line_no") if c in lines.columns)
         append(ingest.feed_rejects(lines, mode, keep=(*ids, "value")), quarantine)

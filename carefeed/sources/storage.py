@@ -59,8 +59,15 @@ def parquet_table(path: str, *seed_paths: str) -> Table:
     return Table("parquet", path=path, seed_paths=tuple(seed_paths))
 
 
+# Concurrent connections a JDBC write opens unless ``numPartitions`` is given:
+# Spark coalesces a larger DataFrame to this many partitions before writing.
+JDBC_WRITE_CONNECTIONS = "32"
+
+
 def jdbc_table(url: str, dbtable: str | None = None, **options: str) -> Table:
-    return Table("jdbc", url=url, dbtable=dbtable, options=options)
+    """A JDBC table; writes are batched and use at most 32 connections by default."""
+    merged = {"numPartitions": JDBC_WRITE_CONNECTIONS, "batchsize": "1000", **options}
+    return Table("jdbc", url=url, dbtable=dbtable, options=merged)
 
 
 def _jdbc_reader(spark: SparkSession, table: Table, dbtable: str):
