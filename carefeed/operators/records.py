@@ -118,6 +118,8 @@ def audit_lines(enriched: DataFrame) -> DataFrame:
     Strings in single quotes (NULL prints null), ISO dates or null, plain
     integers, and no escaping of quotes inside values.
     """
+    # Labels of the console audit line, in order, with their columns and
+    # whether the value is printed in single quotes.
     parts = [
         ("customerName", "customer_name", True),
         ("customerId", "customer_id", True),
