@@ -231,3 +231,22 @@ WHERE coalesce(l.n, 0) <> coalesce(r.n, 0)
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids grouped transitively by shared name and birth date."""
     return identity.connected_ids(TableSet(spark, tables_dir).staging_records)
+
+# Reachability closure over shared (lower-cased name, dob) links; the
+# reference pairs ids within a key, which is fine for a test-sized table.
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE
+nodes AS (SELECT DISTINCT customer_id FROM staging_records WHERE customer_id NOT IN ('', '000000000')),
+m AS (
+  SELECT DISTINCT customer_id, lower(customer_name) AS n, dob FROM staging_records
+  WHERE customer_id NOT IN ('', '000000000') AND customer_name IS NOT NULL AND customer_name <> ''
+    AND dob IS NOT NULL
+),
+e AS (SELECT DISTINCT a.customer_id AS s, b.customer_id AS d FROM m a JOIN m b USING (n, dob)),
+r(s, d) AS (
+  SELECT customer_id, customer_id FROM nodes
+  UNION
+  SELECT r.s, e.d FROM r JOIN e ON e.s = r.d
+)
+SELECT s AS customer_id, min(d) AS cluster_id, count(*) AS cluster_size FROM r GROUP BY s
+"""
