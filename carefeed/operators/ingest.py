@@ -6,6 +6,9 @@ whole parse runs as one scan-filter-project stage with no shuffle.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +41,11 @@ _FIELDS = "_fields"
 _DATES = "_dates"
 
 
+def _jvm_key() -> int:
+    """Identity of the running JVM; cached expressions belong to it."""
+    return id(SparkContext._gateway)
+
+
 def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """Add ``expr`` as column ``name``, evaluated once per row.
 
@@ -56,11 +64,19 @@ def with_fields(lines: DataFrame, value: str = "value", keep_stripped: bool = Fa
     regular expression runs once per line; ``keep_stripped`` keeps that text
     as ``_stripped``.
     """
-    stripped = computed_once(lines, "_stripped", strip_whitespace(F.col(value)))
-    fields = computed_once(stripped, _FIELDS, split_stripped(F.col("_stripped")))
+    strip_expr, split_expr = _field_exprs(value, _jvm_key())
+    stripped = computed_once(lines, "_stripped", strip_expr)
+    fields = computed_once(stripped, _FIELDS, split_expr)
     return fields if keep_stripped else fields.drop("_stripped")
 
 
+@functools.lru_cache(maxsize=16)
+def _field_exprs(value: str, jvm: int) -> tuple[Column, Column]:
+    # Expressions are immutable and refer to columns by name, so one copy
+    # serves every DataFrame; building them costs driver round trips.
+    return strip_whitespace(F.col(value)), split_stripped(F.col("_stripped"))
+
+
 def record_tag() -> Column:
     return field(F.col(_FIELDS), 1)
 
@@ -95,7 +111,19 @@ def classify_lines(lines: DataFrame, mode: str = COMPAT, keep_fields: bool = Fal
     """
     mode = check_mode(mode)
     passthrough = lines.columns
-    df = with_fields(lines)
+    dates, outcome, typed, f = _classifier(mode, _jvm_key())
+    df = computed_once(with_fields(lines), _DATES, dates)
+    return df.select(
+        *[F.col(c) for c in passthrough],
+        outcome.alias("outcome"),
+        *typed,
+        *([f] if keep_fields else []),
+    )
+
+
+@functools.lru_cache(maxsize=8)
+def _classifier(mode: str, jvm: int) -> tuple[Column, Column, tuple[Column, ...], Column]:
+    """The classification expressions of one mode, built once per JVM."""
     f = F.col(_FIELDS)
     raw_lcd = field(f, 5)
     open_date = compact_date(field(f, 4))
@@ -105,7 +133,6 @@ def classify_lines(lines: DataFrame, mode: str = COMPAT, keep_fields: bool = Fal
         lcd.alias("last_consulted_date"),
         compact_date(field(f, 10)).alias("dob"),
     )
-    df = computed_once(df, _DATES, dates)
     d = F.col(_DATES)
     outcome = F.coalesce(_reason(mode), F.when(record_tag() == DETAIL_TAG, F.lit(OK)).otherwise(F.lit(SKIP)))
     typed = {
@@ -124,12 +151,7 @@ def classify_lines(lines: DataFrame, mode: str = COMPAT, keep_fields: bool = Fal
         "dob": d["dob"],
         "is_active": active_flag(field(f, 11)),
     }
-    return df.select(
-        *[F.col(c) for c in passthrough],
-        outcome.alias("outcome"),
-        *[typed[c].alias(c) for c in STAGING_COLUMNS],
-        *([f] if keep_fields else []),
-    )
+    return dates, outcome, tuple(typed[c].alias(c) for c in STAGING_COLUMNS), f
 
 
 def is_rejected(outcome: Column) -> Column:

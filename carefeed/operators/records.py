@@ -6,8 +6,10 @@ shuffle, no Python in the hot path.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +57,33 @@ def enrich(df: DataFrame, as_of=None, mode: str = COMPAT) -> DataFrame:
     the elapsed days; both give 0 for a NULL date.
     """
     check_mode(mode)
-    return df.withColumns(
-        {
-            "age": age_years(F.col("dob"), as_of),
-            "days_since_last_consulted": days_since(F.col("last_consulted_date"), as_of, mode),
-        }
-    )
+    if isinstance(as_of, Column):
+        return df.withColumns(_derived(as_of, mode))
+    return df.withColumns(_cached_derived(as_of, mode, id(SparkContext._gateway)))
+
+
+def _derived(as_of, mode: str) -> dict[str, Column]:
+    return {
+        "age": age_years(F.col("dob"), as_of),
+        "days_since_last_consulted": days_since(F.col("last_consulted_date"), as_of, mode),
+    }
+
+
+@functools.lru_cache(maxsize=32)
+def _cached_derived(as_of, mode: str, jvm: int) -> dict[str, Column]:
+    # Built once per as-of date, mode and JVM: expressions refer to columns
+    # by name and are reused by every DataFrame.
+    return _derived(as_of, mode)
 
 
 def with_target_table(df: DataFrame, routes: Mapping[str, str] = DEFAULT_ROUTES) -> DataFrame:
     """Add ``target_table`` from the upper-cased country, NULL when unrouted."""
-    return df.withColumn("target_table", route_for(F.col("country"), dict(routes)))
+    return df.withColumn("target_table", _route_expr(tuple(sorted(routes.items())), id(SparkContext._gateway)))
+
+
+@functools.lru_cache(maxsize=32)
+def _route_expr(routes: tuple[tuple[str, str], ...], jvm: int) -> Column:
+    return route_for(F.col("country"), dict(routes))
 
 
 def routed(df: DataFrame) -> DataFrame:
