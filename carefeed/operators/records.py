@@ -44,10 +44,14 @@ def conform_staging(df: DataFrame) -> DataFrame:
     ``last_consulted_date`` stay NULL; a NULL ``open_date`` or ``dob`` fails
     the job. Extra input columns are dropped.
     """
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
-    return typed.filter(required_dates_present()).withColumn(
-        "is_active", F.coalesce(F.col("is_active"), F.lit(False))
-    )
+    casts, check, active = _conform_exprs(id(SparkContext._gateway))
+    return df.select(*casts).filter(check).withColumn("is_active", active)
+
+
+@functools.lru_cache(maxsize=4)
+def _conform_exprs(jvm: int) -> tuple[tuple[Column, ...], Column, Column]:
+    casts = tuple(F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields)
+    return casts, required_dates_present(), F.coalesce(F.col("is_active"), F.lit(False))
 
 
 def enrich(df: DataFrame, as_of=None, mode: str = COMPAT) -> DataFrame:
