@@ -53,18 +53,23 @@ def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.field_rows(TableSet(spark, tables_dir).feed_lines)
 
 
+def compat_staged():
+    """Among lines classified in corrected mode, those the compat parse stages."""
+    o = F.col("outcome")
+    return (o == ingest.OK) | ((o == ingest.BAD_LAST_CONSULTED_DATE) & F.col("dob").isNotNull())
+
+
 def mode_comparison(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Per staged line, where the compat and corrected consultation values differ.
 
     One classification pass in corrected mode gives both views: a line the
     compat parse stages is, in corrected mode, either staged too or rejected
-    only for its consultation date; its compat date is the open date exactly
-    when field 5 is non-empty.
+    for its consultation date while its birth date is valid (that check
+    comes later in the reject order); its compat date is the open date
+    exactly when field 5 is non-empty.
     """
     lines = TableSet(spark, tables_dir).feed_lines
-    df = ingest.classify_lines(lines, CORRECTED).filter(
-        F.col("outcome").isin(ingest.OK, ingest.BAD_LAST_CONSULTED_DATE)
-    )
+    df = ingest.classify_lines(lines, CORRECTED).filter(compat_staged())
     rejected = F.col("outcome") == ingest.BAD_LAST_CONSULTED_DATE
     compat_date = F.when(rejected | F.col("last_consulted_date").isNotNull(), F.col("open_date"))
     corrected_date = F.when(~rejected, F.col("last_consulted_date"))

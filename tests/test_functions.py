@@ -198,3 +198,18 @@ def test_audit_line_format(spark):
 
 def test_cases_are_valid_json():
     assert json.loads(json.dumps(CASES))
+
+
+def test_compat_staged_lines_seen_from_corrected_mode(spark):
+    from carefeed.plans.feed import compat_staged
+
+    # Made-up lines: junk consultation date with a good and with a bad birth date.
+    values = [
+        "|D|Ana|1|20200110|N/A|FLU|Kim|KA|IND|19900315|A",
+        "|D|Bo|2|20200110|N/A|FLU|Kim|KA|IND|29011968|A",
+        "|D|Cy|3|20200110|20240220|FLU|Kim|KA|IND|19900315|A",
+    ]
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id long, value string")
+    via_corrected = {r["line_id"] for r in ingest.classify_lines(lines, CORRECTED).filter(compat_staged()).collect()}
+    staged_compat = {r["line_id"] for r in ingest.parse_lines(lines, COMPAT).collect()}
+    assert via_corrected == staged_compat == {0, 2}
