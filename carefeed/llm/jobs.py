@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.llm import mixing, near_duplicates, secret_scan, sharding
+from carefeed.llm import lm_scoring, mixing, near_duplicates, secret_scan, sharding, vector_search
 from carefeed.llm.frames import table
 
 SHARDS = 8
@@ -68,3 +68,17 @@ def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicate_classes(documents).select("doc_id", "class_id", "kept")
+
+
+def likelihood_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document."""
+    return lm_scoring.score_documents(table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "log_likelihood", (F.col("log_likelihood") / F.greatest("n_words", F.lit(1))).alias("per_word")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    index = vector_search.index_vectors(table(spark, tables_dir, "embeddings"))
+    found = vector_search.nearest(index, index.filter(F.col("id") % 100 == 0), 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
