@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.llm import lm_scoring, mixing, near_duplicates, secret_scan, sharding, vector_search
+from carefeed.llm import (
+    decontaminate,
+    licenses,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    secret_scan,
+    sharding,
+    toxicity,
+    vector_search,
+)
 from carefeed.llm.frames import table
 
 SHARDS = 8
@@ -82,3 +92,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = vector_search.index_vectors(table(spark, tables_dir, "embeddings"))
     found = vector_search.nearest(index, index.filter(F.col("id") % 100 == 0), 10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_leaks(documents, table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How severe the toxic language of each document is."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_from_labels(documents, table(spark, tables_dir, "labels"))
+    return toxicity.grade_documents(documents, model).select("doc_id", "severity", "grade", "toxic")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices that documents contain."""
+    found = licenses.find_licenses(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.explode("licenses").alias("found")).select("doc_id", "found.*")
