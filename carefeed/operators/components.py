@@ -1,7 +1,8 @@
 """Connected components of an undirected graph by randomised contraction.
 
 Each round every node moves to the neighbour (or itself) that comes first in an
-order drawn anew for the round, and edges are rewritten to where their ends moved.
+order, and edges are rewritten to where their ends moved. The order is drawn anew in
+every other round; the natural one between them settles stars at once.
 The expected number of nodes left falls by a constant factor, so a few dozen rounds
 settle billions of nodes, long chains included (Bögeholz, Brand and Todor, 2020).
 Edges that became loops or duplicates are dropped, so later rounds are small.
@@ -36,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         seed += 1
 
         def drawn(node: str, seed: int = seed):
-            return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("to"))
+            draw = F.lit(0) if seed % 2 else F.xxhash64(F.lit(seed), node)
+            return F.struct(draw.cast("long").alias("draw"), F.col(node).alias("to"))
 
         ends = edges.union(edges.select("b", "a"))
         moves = ends.groupBy("a").agg(F.min(drawn("b")).alias("first"))
