@@ -10,10 +10,10 @@ which a document's registers are full.
 
 Documents that share a band of registers are candidates. They are not paired with
 each other: each band's members are compared with one leader, exactly, on their
-texts. By the triangle inequality a member linked to its leader and far from every
-other leader can have no link that the leader lacks, so only the others need
-leaders in later rounds. What is left after a few rounds is compared in full.
-Links between leaders and members then form the classes.
+texts, and bands whose members end up in one class are done. In the others, the
+triangle inequality tells which members could have a link that their leader lacks;
+those lead in turn, and what is left after two rounds is compared in full, across
+classes only.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 all 32 bands differ in 3 of 1,000 pairs; at 0.5, 12 in 100 share one.
 BANDS, BAND_REGISTERS = 32, 8
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 2
 #: Texts signed at a time, which bounds a task's memory.
 SIGNED_TEXTS = 256
 
@@ -132,46 +132,51 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
     ``contents`` has ``content`` and its ``bands``; ``texts`` has ``content`` and ``text``.
     """
     members = contents.select("content", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    members = saved(members.join(shared, "band"), "band-members")
-    candidates = members.select("content").distinct()
-    texts = saved(texts.join(candidates, "content").groupBy("content").agg(F.first("text").alias("text")), "band-texts")
-
-    reach = 2 * SIMILARITY - 1
-    waiting = members.withColumn("near", F.lit(False))
-    compared = None
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = saved(members.join(sizes, "band"), "band-members")
+    # The text that most others were edited from shares most bands, so it leads first.
+    popular = members.groupBy("content").agg(F.sum("n").alias("meets"))
+    placed = members.drop("n").join(popular, "content").withColumn("class", F.col("content"))
+    texts = texts.join(popular.select("content"), "content").groupBy("content").agg(F.first("text").alias("text"))
+    texts = saved(texts, "band-texts")
+
+    waiting = placed.withColumn("near", F.lit(False))
+    links = None
     for turn in range(LEADER_ROUNDS + 1):
-        leaders = waiting.select("band", F.col("content").alias("leader"))
+        leaders = waiting.select("band", F.struct("meets", "content", "class").alias("first"))
         if turn < LEADER_ROUNDS:
-            leaders = leaders.groupBy("band").agg(F.min("leader").alias("leader"))
-        meetings = members.withColumnRenamed("content", "member").join(leaders, "band").filter("leader <> member")
-        pairs = meetings.select("leader", "member").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["leader", "member"], "left_anti")
-        found = _compared(pairs, texts)
-        compared = found if compared is None else compared.union(found)
+            leaders = leaders.groupBy("band").agg(F.max("first").alias("first"))
+        leaders = leaders.select("band", F.col("first.content").alias("leader"), F.col("first.class").alias("led"))
+        meetings = placed.withColumnRenamed("content", "member").join(leaders, "band").filter("class <> led")
+        found = _compared(meetings.select("leader", "member").distinct(), texts)
+        similar = found.filter(F.col("similarity") >= SIMILARITY).select("leader", "member").toDF("a", "b")
+        links = similar if links is None else links.union(similar)
         if turn == LEADER_ROUNDS:
             break
-        # A link settles a member, unless a leader is near enough to have links that the member lacks.
-        met = meetings.join(compared, ["leader", "member"]).select(
-            "band",
-            F.col("member").alias("content"),
-            (F.col("similarity") >= SIMILARITY).alias("linked"),
-            ((F.col("similarity") >= reach) & (F.col("similarity") < SIMILARITY)).alias("nearby"),
+
+        # Links within a class add nothing, so bands that hold one class are done.
+        classes = connected_components(links)
+        placed = placed.join(classes, placed["content"] == classes["node"], "left").select(
+            "band", "content", "meets", F.coalesce("component", "class").alias("class")
         )
-        led = leaders.select("band", F.col("leader").alias("content"))
+        placed = saved(placed, "band-classes")
+        mixed_bands = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+        placed = placed.join(mixed_bands.filter("low <> high").select("band"), "band")
+        # Elsewhere a member waits to lead if it is not in its leader's class, or was near another class's leader.
+        near = found.filter((F.col("similarity") >= 2 * SIMILARITY - 1) & (F.col("similarity") < SIMILARITY))
+        near = meetings.join(near, ["leader", "member"]).select("band", F.col("member").alias("content")).distinct()
+        led = leaders.join(placed.withColumnRenamed("content", "leader"), ["band", "leader"])
         waiting = (
-            waiting.join(led, ["band", "content"], "left_anti")
-            .join(met, ["band", "content"])
-            .select("band", "content", "linked", (F.col("near") | F.col("nearby")).alias("near"))
-            .filter("near OR NOT linked")
+            placed.join(waiting.select("band", "content", "near"), ["band", "content"])
+            .join(near.withColumn("nearer", F.lit(True)), ["band", "content"], "left")
+            .join(led.select("band", "leader", F.col("class").alias("led")), "band", "left")
+            .withColumn("near", F.col("near") | F.coalesce("nearer", F.lit(False)))
+            .filter("content <> leader AND (near OR class <> led)")
         )
-        waiting = saved(waiting.drop("linked"), "waiting")
+        waiting = saved(waiting.select("band", "content", "meets", "class", "near"), "waiting")
         if waiting.isEmpty():
             break
-    return compared.filter(F.col("similarity") >= SIMILARITY).select(
-        F.col("leader").alias("a"), F.col("member").alias("b")
-    )
+    return links
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,13 +194,12 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         ("class_id", "kept"),
         id=F.monotonically_increasing_id(),
         key=F.col(key),
-        text=whole,
         content=F.md5(whole),
         bands=F.arrow_udf(band_keys, "array<bigint>")(whole),
     )
     rows = saved(rows, "signed-documents")
     contents = rows.groupBy("content").agg(F.first("bands").alias("bands"))
-    links = similar_contents(contents, rows.select("content", "text"))
+    links = similar_contents(contents, rows.select("content", F.col("row")[text].alias("text")))
     classes = connected_components(links).select(F.col("node").alias("content"), F.col("component"))
     placed = rows.select("id", "key", "content").join(classes, "content", "left")
     placed = placed.select("id", "key", F.coalesce("component", "content").alias("class"))
