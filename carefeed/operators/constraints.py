@@ -31,15 +31,12 @@ class ColumnRule:
     in_unique_key: bool
 
 
-def collect_rules(column_rules: DataFrame, max_rules: int = 10_000) -> list[ColumnRule]:
+def collect_rules(column_rules: DataFrame) -> list[ColumnRule]:
     """The rule table as a list; it has one row per column of each target.
 
     Repeated rows for the same table and column are copies and collapse.
-    The count is checked, so a runaway table cannot flood the driver.
     """
-    rows = column_rules.distinct().limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} column rules")
+    rows = column_rules.distinct().collect()
     seen = {}
     for r in rows:
         rule = ColumnRule(r["target_table"], r["column_name"], bool(r["not_null"]), r["max_length"], bool(r["in_unique_key"]))

@@ -1,13 +1,8 @@
 """Customer ids that belong to one person: connected components of shared
 (name, birth date) links.
 
-Ids and the (lower-cased name, dob) keys they carry form a bipartite graph.
-No pairs are generated within a key: each round every key takes the
-smallest label of its ids and every id the smallest label of its keys, then
-labels jump to their label's label (halving chains). Labels only decrease
-and stay inside their component, so at the fixed point every id holds the
-smallest id of its component. Each round is a few shuffles over the
-membership table; lineage is cut by a reliable checkpoint every round.
+No pairs are generated within a key: each id is linked to the smallest id that
+carries the same (lower-cased name, dob), which joins the same ids.
 """
 
 from __future__ import annotations
@@ -15,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefeed.operators.components import connected_components
 from carefeed.schema import PLACEHOLDER_ID
-from carefeed.sources.tables import work_root
 
 
 def identity_links(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -28,34 +23,14 @@ def identity_links(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, members
 
 
-def connected_ids(staging: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_ids(staging: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id of its component) and cluster_size."""
-    spark = staging.sparkSession
-    work_root(spark)
     nodes, members = identity_links(staging)
-    members = members.checkpoint(eager=True)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = members.join(labels, "customer_id").groupBy("_name", "dob").agg(F.min("label").alias("_key_label"))
-        offered = members.join(per_key, ["_name", "dob"]).groupBy("customer_id").agg(
-            F.min("_key_label").alias("_offer")
-        )
-        stepped = labels.join(offered, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("customer_id").alias("_of"), F.col("label").alias("_hop"))
-        jumped = stepped.join(hop, stepped["label"] == hop["_of"], "left").select(
-            "customer_id", F.least("label", F.coalesce("_hop", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "customer_id").filter(
-            F.col("label") != F.col("_old")
-        )
-        done = changed.isEmpty()
-        labels = jumped
-        if done:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    first = members.groupBy("_name", "dob").agg(F.min("customer_id").alias("a"))
+    links = members.join(first, ["_name", "dob"]).select("a", F.col("customer_id").alias("b"))
+    clusters = connected_components(links)
+    labels = nodes.join(clusters, nodes["customer_id"] == clusters["node"], "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id")
+    )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefeed.functions import age_years, country_key, days_since, route_for
-from carefeed.sources.tables import broadcast_if_small
 from carefeed.schema import (
     COMPAT,
     COUNTRY_COLUMNS,
@@ -116,14 +115,13 @@ def enabled_routes(route_codes: DataFrame) -> DataFrame:
     )
 
 
-def route_by_table(df: DataFrame, route_codes: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+def route_by_table(df: DataFrame, route_codes: DataFrame) -> DataFrame:
     """Add ``target_table`` by an equi-join of the upper-cased country with
     the enabled routes; unrouted rows are dropped.
 
-    The route table is broadcast only after its row count is checked; a
-    larger table is joined by shuffle.
+    The planner broadcasts the routes if they are small.
     """
-    routes = broadcast_if_small(enabled_routes(route_codes), max_broadcast_rows)
+    routes = enabled_routes(route_codes)
     keyed = df.withColumn("_route_key", country_key(F.col("country")))
     return keyed.join(routes, keyed["_route_key"] == routes["_route_code"], "inner").drop(
         "_route_key", "_route_code"

@@ -98,22 +98,11 @@ def load_staging(
     classified, obs = _counting(plain, "staging_load")
     o = F.col("outcome")
     if on_malformed == "fail":
-        if staging.format != "parquet":
-            # A database append commits per partition, so check first.
-            first = ingest.feed_rejects(lines, mode, keep=()).limit(1).collect()
-            if first:
-                raise MalformedFeedError(f"malformed feed line: {first[0]['reject_reason']}")
-        keep_row = F.when(ingest.is_rejected(o), F.raise_error(F.concat(F.lit("malformed feed line: "), o))).otherwise(
-            o == ingest.OK
-        )
-        try:
-            append(classified.filter(keep_row).select(*columns), staging)
-        except Exception as e:
-            text = str(e)
-            if "malformed feed line: " in text:
-                reason = text.split("malformed feed line: ", 1)[1].split()[0].strip("'\".,")
-                raise MalformedFeedError(f"malformed feed line: {reason}") from None
-            raise
+        # Checked before the write: neither databases nor all output committers can take rows back.
+        first = ingest.feed_rejects(lines, mode, keep=()).first()
+        if first is not None:
+            raise MalformedFeedError(f"malformed feed line: {first['reject_reason']}")
+        append(classified.filter(o == ingest.OK).select(*columns), staging)
         return _report(obs, plain, staging)
     if on_malformed != "skip":
         raise ValueError("on_malformed must be 'skip' or 'fail'")

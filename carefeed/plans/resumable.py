@@ -51,12 +51,12 @@ def committed_staging(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows of committed batches only: line_id, feed_file and the ten columns.
 
     The batch folders are partitioned by ``batch_id``; the semi-join with the
-    ledger's batch ids lets dynamic partition pruning skip folders of
+    ledger's files and batches lets dynamic partition pruning skip folders of
     batches that never committed.
     """
     staged = read_parquet(spark, STAGED_FILE_SCHEMA, [f"{root}/batches"])
-    committed = _ledger(spark, root).select("batch_id").distinct()
-    return staged.join(committed, "batch_id", "left_semi").select("line_id", "feed_file", *STAGING_COLUMNS)
+    committed = _ledger(spark, root).select("batch_id", "feed_file").distinct()
+    return staged.join(committed, ["batch_id", "feed_file"], "left_semi").select("line_id", "feed_file", *STAGING_COLUMNS)
 
 
 def load_new_files(

@@ -7,6 +7,7 @@ at-least-once under task retries.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -20,6 +21,12 @@ from carefeed.schema import COUNTRY_COLUMNS, COUNTRY_SCHEMA, DEFAULT_ROUTES, STA
 _SECRET_OPTIONS = {"password"}
 
 
+def _masked(url: str) -> str:
+    """A database URL without the passwords it may hold."""
+    url = re.sub(r"(?i)(password|pwd)=[^;&]*", r"\1=***", url)
+    return re.sub(r"//([^/:@]*):[^/]*@", r"//\1:***@", url)
+
+
 @dataclass(frozen=True)
 class Table:
     """Where one table lives.
@@ -48,7 +55,7 @@ class Table:
 
     def __repr__(self) -> str:
         shown = {k: ("***" if k in _SECRET_OPTIONS else v) for k, v in self.options.items()}
-        where = self.path if self.format == "parquet" else f"{self.url} {self.dbtable}"
+        where = self.path if self.format == "parquet" else f"{_masked(self.url)} {self.dbtable}"
         return f"Table({self.format}, {where}, options={shown})"
 
     def with_table(self, dbtable: str) -> "Table":
@@ -59,8 +66,7 @@ def parquet_table(path: str, *seed_paths: str) -> Table:
     return Table("parquet", path=path, seed_paths=tuple(seed_paths))
 
 
-# Concurrent connections a JDBC write opens unless ``numPartitions`` is given:
-# Spark coalesces a larger DataFrame to this many partitions before writing.
+# Concurrent connections a JDBC write opens unless ``numPartitions`` is given.
 JDBC_WRITE_CONNECTIONS = "32"
 
 
@@ -103,14 +109,23 @@ def read_staging(spark: SparkSession, staging: Table) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
 
 
+def _write_jdbc(df: DataFrame, table: Table, dbtable: str | None, mode: str) -> None:
+    """Write rows to a database table.
+
+    The rows are dealt to the connections first: otherwise Spark would run all
+    the work that makes them in as few tasks as there are connections.
+    """
+    connections = int(table.options.get("numPartitions", JDBC_WRITE_CONNECTIONS))
+    writer = df.repartition(connections).write.format("jdbc").options(**dict(table.options))
+    writer.option("url", table.url).option("dbtable", dbtable).mode(mode).save()
+
+
 def append(df: DataFrame, table: Table) -> None:
     """Append ``df`` to ``table``; never overwrite or deduplicate."""
     if table.format == "parquet":
         df.write.mode("append").parquet(table.path)
     else:
-        df.write.format("jdbc").options(**dict(table.options)).option("url", table.url).option(
-            "dbtable", table.dbtable
-        ).mode("append").save()
+        _write_jdbc(df, table, table.dbtable, "append")
 
 
 def write_staging(df: DataFrame, staging: Table) -> None:
@@ -128,7 +143,8 @@ def write_country_tables(
 
     Parquet: one write into ``target.path`` partitioned by ``target_table``
     (one sub-folder per table, partition pruning for readers). JDBC: the rows
-    are persisted once and appended to each routed table in turn.
+    are persisted once and appended to each routed table in turn; a row for a
+    table that ``routes`` does not name fails the write before it begins.
     """
     if target.format == "parquet":
         rows.select(*COUNTRY_COLUMNS, "target_table").write.mode(mode).partitionBy("target_table").parquet(
@@ -136,11 +152,14 @@ def write_country_tables(
         )
         return
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    tables = sorted(set(routes.values()))
     try:
-        for name in sorted(set(routes.values())):
+        unknown = cached.filter(F.coalesce(~F.col("target_table").isin(tables), F.lit(True))).select("target_table").first()
+        if unknown is not None:
+            raise ValueError(f"no route leads to the target table {unknown[0]}")
+        for name in tables:
             part = cached.filter(F.col("target_table") == name).select(*COUNTRY_COLUMNS)
-            writer = part.write.format("jdbc").options(**dict(target.options))
-            writer.option("url", target.url).option("dbtable", name).mode(mode).save()
+            _write_jdbc(part, target, name, mode)
     finally:
         cached.unpersist()
 
@@ -167,13 +186,33 @@ def read_country_tables(
     return out.select(*order)
 
 
+def _hidden_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Files among ``paths``, or directly in their folders, that Spark's readers skip."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        for status in fs.globStatus(p) or []:
+            for file in fs.listStatus(status.getPath()) if status.isDirectory() else [status]:
+                name = file.getPath().getName()
+                if file.isFile() and name[0] in "_." and name != "_SUCCESS" and not name.endswith(".crc"):
+                    found.append(file.getPath().toString())
+    return found
+
+
 def read_feed_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Feed files as lines: ``feed_file`` (the file's path) and ``value``.
 
     Text source: one row per line, globs and compressed files by extension;
-    no CSV parsing, so quotes are data and no field becomes NULL.
+    no CSV parsing, so quotes are data and no field becomes NULL. Spark's readers
+    skip files whose names start with ``_`` or ``.``; such a file is an error here.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    hidden = _hidden_files(spark, paths)
+    if hidden:
+        raise ValueError(f"feed files that Spark would skip, rename them: {hidden[:5]}")
     df = spark.read.format("text").load(paths)
     # The metadata path is URL-encoded; decoded it equals ``qualified_path``.
     return df.select(F.url_decode(F.col("_metadata.file_path")).alias("feed_file"), F.col("value"))

@@ -1,4 +1,4 @@
-"""Reading the input tables by name, and small-table and work-folder helpers."""
+"""Reading the input tables by name, and work folders."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carefeed.schema import TABLE_SCHEMAS
 
@@ -17,21 +16,11 @@ class TableSet:
 
     Tables with a known layout are read with their declared schema, never an
     inferred one, so ids stay text and dates stay dates.
-
-    A small input read as fewer splits than the session has task slots (one
-    large row group, say) is spread round-robin so per-line parsing uses
-    more cores: one task per ``spread_bytes`` of input, at most
-    ``min_partitions`` tasks. Large inputs already have enough splits and
-    are read as they are, and tiny tables stay in one task.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, min_partitions: int | None = None, spread_bytes: int = 1 << 20
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.min_partitions = min_partitions or spark.sparkContext.defaultParallelism
-        self.spread_bytes = spread_bytes
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -41,12 +30,7 @@ class TableSet:
         schema = TABLE_SCHEMAS.get(name)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(name))
-        splits = df.rdd.getNumPartitions()
-        if splits >= self.min_partitions:
-            return df
-        wanted = min(self.min_partitions, -(-input_bytes(self.spark, self.path(name)) // self.spread_bytes))
-        return df.repartition(wanted) if wanted > splits else df
+        return reader.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -54,24 +38,6 @@ class TableSet:
         return self.read(name)
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Used for control tables (routes, rules) whose size is bounded by their
-    meaning but not by a schema; anything larger is left to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables and stream state under.
 

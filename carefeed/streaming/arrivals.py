@@ -87,18 +87,19 @@ def batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, schema: T.StructType, folder: str) -> DataFrame:
-    """The rows of every batch, one attempt per batch (the smallest id).
+    """The rows of every batch, from one complete attempt each (the smallest id).
 
-    The choice is an aggregate over the two partition columns, joined back
-    on them; ``batch_id`` stays as a column, ``attempt`` is dropped.
+    An attempt is complete once its ``_SUCCESS`` file is there. ``batch_id`` stays
+    as a column, ``attempt`` is dropped.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("attempt", T.StringType(), True)])
-    rows = read_parquet(spark, full, [folder])
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    # One row per batch ever run: it grows with the stream's age, so the
-    # planner chooses between broadcast and shuffle by its size.
-    kept = rows.join(chosen, ["batch_id", "attempt"], "left_semi")
-    return kept.select(*[f.name for f in schema.fields])
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    attempts = sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+    complete = {path.rpartition("/")[0]: path for path in reversed(attempts)}
+    if not complete:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*complete.values())
+    return rows.select(*[f.name for f in schema.fields])
 
 
 def run_stream(

@@ -67,3 +67,12 @@ def test_shared_tables(spark, small):
     rows = [(r["customer_name"], r["customer_id"], r["dob"]) for r in staging.select("customer_name", "customer_id", "dob").collect()]
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity.connected_ids(staging).collect()}
     assert got == union_find(rows)
+
+
+def test_long_chain_with_its_smallest_id_at_the_far_end(spark):
+    # Neighbouring ids share a name, so 500 ids form one chain; the order of ids along it is scrambled.
+    ids = [f"{(i * 7919) % 500 + 2:09d}" for i in range(499)] + [f"{1:09d}"]
+    day = dt.date(1990, 1, 1)
+    rows = [(f"link{i}", cid, day) for i, pair in enumerate(zip(ids, ids[1:], strict=False)) for cid in pair]
+    got = identity.connected_ids(_staging(spark, rows)).collect()
+    assert {(r["cluster_id"], r["cluster_size"]) for r in got} == {(ids[-1], 500)}

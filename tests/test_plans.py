@@ -19,8 +19,7 @@ def plan(df) -> str:
 
 
 def _tables(spark, small):
-    # One task per split, as a large input has: no spreading shuffle.
-    return TableSet(spark, small, min_partitions=1)
+    return TableSet(spark, small)
 
 
 def test_parse_is_one_narrow_stage(spark, small):
@@ -59,10 +58,3 @@ def test_batch_lines_push_file_filter_to_scan(spark, small):
 def test_detail_filter_reads_two_columns(spark, small):
     text = plan(ingest.detail_lines(_tables(spark, small).feed_lines))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in text
-
-
-def test_small_scans_are_spread_by_size(spark, small):
-    tables = TableSet(spark, small, min_partitions=8, spread_bytes=16 << 10)
-    assert tables.feed_lines.rdd.getNumPartitions() == 5
-    assert tables.route_codes.rdd.getNumPartitions() == 1
-    assert TableSet(spark, small, min_partitions=1).feed_lines.rdd.getNumPartitions() == 1

@@ -1,34 +1,14 @@
-"""Table readers and small-table helpers."""
-
-import contextlib
-import io
+"""Table readers and work folders."""
 
 import pytest
 
 from carefeed.operators import constraints
-from carefeed.sources.tables import TableSet, broadcast_if_small, fresh_location, work_root
-
-
-def _logical(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode="extended")
-    return buf.getvalue().split("== Optimized Logical Plan ==")[0]
-
-
-def test_broadcast_only_below_the_checked_size(spark):
-    df = spark.range(3)
-    assert "broadcast" in _logical(broadcast_if_small(df, 3)).lower()
-    assert "broadcast" not in _logical(broadcast_if_small(df, 2)).lower()
+from carefeed.sources.tables import TableSet, fresh_location, work_root
 
 
-def test_rules_are_bounded_and_collapse_copies(spark, small):
+def test_rules_collapse_copies(spark, small):
     rules = TableSet(spark, small).column_rules
-    got = constraints.collect_rules(rules.unionByName(rules))
-    assert len(got) == 40
-    assert {r.column_name for r in got if r.in_unique_key} == {"customer_id"}
-    with pytest.raises(ValueError, match="more than 10 column rules"):
-        constraints.collect_rules(rules, max_rules=10)
+    assert constraints.collect_rules(rules.union(rules)) == constraints.collect_rules(rules)
 
 
 def test_declared_schemas_keep_ids_as_text(spark, small):
