@@ -25,7 +25,8 @@ STEM = 4
 #: A feature must occur in this many of the labelled texts.
 LEAST_TEXTS = 3
 CHOOSING_STEPS, FITTING_STEPS, RATE, PENALTY = 100, 2000, 0.3, 1e-3
-SCORED_TEXTS = 2048
+#: Texts split into words at a time, which bounds memory.
+FITTED_TEXTS, SCORED_TEXTS = 256, 2048
 
 
 def features_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -64,12 +65,26 @@ class Severity:
         return logistic(self.sums(texts)[:, None] - self.thresholds)
 
 
+def _distinct_features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All feature names, and the (text, feature) pairs that occur, found a few texts at a time."""
+    chunks, owners = [], [np.zeros(0, np.int64)]
+    for at in range(0, len(texts), FITTED_TEXTS):
+        found, owner = features_of(texts.slice(at, FITTED_TEXTS))
+        coded = found.dictionary_encode()
+        size = max(len(coded.dictionary), 1)
+        owner, ids = np.divmod(np.unique(owner * size + coded.indices.to_numpy(zero_copy_only=False)), size)
+        chunks.append(pa.DictionaryArray.from_arrays(pa.array(ids, pa.int32()), coded.dictionary))
+        owners.append(owner + at)
+    if not chunks:
+        return pa.array([], pa.string()), owners[0], owners[0]
+    merged = pa.chunked_array(chunks).unify_dictionaries().chunks
+    ids = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in merged]).astype(np.int64)
+    return merged[-1].dictionary, np.concatenate(owners), ids
+
+
 def fit(texts: pa.Array, grades: np.ndarray) -> Severity:
     """Fit weights and thresholds to texts with grades 0, 1, 2, ... by proximal AdaGrad."""
-    found, owner = features_of(texts)
-    coded = found.dictionary_encode()
-    names, ids = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    owner, ids = np.divmod(np.unique(owner * max(len(names), 1) + ids), max(len(names), 1))
+    names, owner, ids = _distinct_features(texts)
     usual = np.bincount(ids, minlength=len(names)) >= LEAST_TEXTS
     owner, ids = owner[usual[ids]], (np.cumsum(usual) - 1)[ids[usual[ids]]]
     names = names.filter(pa.array(usual))
