@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carefeed.llm.words import words_of
 
-#: Labelled rows used for fitting, drawn by hash.
+#: Labels used for fitting, drawn by hash.
 FITTED_ROWS = 10_000
 STEM = 4
 #: A feature must occur in this many of the labelled texts.
@@ -123,14 +123,15 @@ def _descend(owner, ids, grades, weights, thresholds, steps: int, penalty: float
 
 
 def fit_from_labels(documents: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) -> Severity:
-    """A model from documents labelled toxic (1) or not (0), of which up to ``rows`` are used.
+    """A model from documents labelled toxic (1) or not (0), by up to ``rows`` of the labels.
 
     The labels do not say how severe a toxic text is, so a first fit on two grades
     finds the toxic features, and toxic texts with more of them than half of the others
     get grade 2. Without toxic labels nothing is toxic.
     """
     toxic = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", "toxic").distinct()
-    some = documents.select("doc_id", "text").join(toxic, "doc_id").orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
+    toxic = toxic.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
+    some = documents.select("doc_id", "text").join(F.broadcast(toxic), "doc_id")
     sample = some.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).toArrow()
     texts, grades = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)
     sums = fit(texts, grades).sums(texts)
