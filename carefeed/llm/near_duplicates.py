@@ -127,7 +127,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) that connect all contents with a chain of similar texts.
+    """``node`` and ``component`` of all contents that a chain of similar texts connects with others.
 
     ``contents`` has ``content`` and its ``bands``; ``texts`` has ``content`` and ``text``.
     """
@@ -141,7 +141,7 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
     texts = saved(texts, "band-texts")
 
     waiting = placed.withColumn("near", F.lit(False))
-    links = None
+    links = classes = None
     for turn in range(LEADER_ROUNDS + 1):
         leaders = waiting.select("band", F.struct("meets", "content", "class").alias("first"))
         if turn < LEADER_ROUNDS:
@@ -151,11 +151,11 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         found = _compared(meetings.select("leader", "member").distinct(), texts)
         similar = found.filter(F.col("similarity") >= SIMILARITY).select("leader", "member").toDF("a", "b")
         links = similar if links is None else links.union(similar)
+        # Links within a class add nothing, so bands that hold one class are done.
+        if classes is None or not similar.isEmpty():
+            classes = connected_components(links)
         if turn == LEADER_ROUNDS:
             break
-
-        # Links within a class add nothing, so bands that hold one class are done.
-        classes = connected_components(links)
         placed = placed.join(classes, placed["content"] == classes["node"], "left").select(
             "band", "content", "meets", F.coalesce("component", "class").alias("class")
         )
@@ -176,7 +176,7 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         waiting = saved(waiting.select("band", "content", "meets", "class", "near"), "waiting")
         if waiting.isEmpty():
             break
-    return links
+    return classes
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,8 +199,8 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     )
     rows = saved(rows, "signed-documents")
     contents = rows.groupBy("content").agg(F.first("bands").alias("bands"))
-    links = similar_contents(contents, rows.select("content", F.col("row")[text].alias("text")))
-    classes = connected_components(links).select(F.col("node").alias("content"), F.col("component"))
+    classes = similar_contents(contents, rows.select("content", F.col("row")[text].alias("text")))
+    classes = classes.withColumnRenamed("node", "content")
     placed = rows.select("id", "key", "content").join(classes, "content", "left")
     placed = placed.select("id", "key", F.coalesce("component", "content").alias("class"))
     first = F.min(F.struct(F.col("key").isNull().alias("none"), "key", "id"))
