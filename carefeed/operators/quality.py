@@ -15,7 +15,8 @@ def quality_profile(staging: DataFrame) -> DataFrame:
     The table is unpivoted to (column, value) pairs and counted per pair,
     so every column's distinct count comes out of one shuffle instead of
     one distinct aggregate per column. Values are compared as stored; the
-    text form of a date or flag is one-to-one with its value.
+    text form of a date or flag is one-to-one with its value. An empty table
+    has a row of zeros for each column.
     """
     pairs = F.array(
         *[
@@ -25,6 +26,9 @@ def quality_profile(staging: DataFrame) -> DataFrame:
     )
     cells = staging.select(F.inline(pairs))
     per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    names = F.explode(F.array(*map(F.lit, STAGING_COLUMNS)))
+    every_column = staging.sparkSession.range(1).select(names.alias("column_name"), F.lit(None).alias("value"), F.lit(0).alias("_n"))
+    per_value = per_value.union(every_column)
     empty = F.col("column_name").isin(*STRING_COLUMNS) & (F.col("value") == "")
     profile = per_value.groupBy("column_name").agg(
         F.sum("_n").alias("rows"),

@@ -269,11 +269,10 @@ def incremental_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load staging rows into the country tables once each, over repeated runs."""
     t = TableSet(spark, tables_dir)
     root = fresh_location(spark, "incremental_country_load")
+    target = parquet_table(f"{root}/countries")
     for _ in range(2):
-        resumable.load_new_staging_rows(
-            spark, t.path("staging_records"), f"{root}/countries", f"{root}/checkpoint", REPORT_AS_OF
-        )
-    return resumable.read_stream_output(spark, f"{root}/countries")
+        resumable.load_new_staging_rows(spark, t.path("staging_records"), target, f"{root}/checkpoint", REPORT_AS_OF)
+    return read_country_tables(spark, target)
 
 
 def country_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ files again under a new batch.
 ``load_new_staging_rows`` loads staging rows into the country tables once
 each, however often it runs: it is a Structured Streaming query over the
 staging folder with an ``availableNow`` trigger, so the file source's
-checkpoint remembers which staging files were already loaded.
+checkpoint remembers which staging files were already loaded. A batch that a
+stop cut short is written again under the same load id and replaces itself.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -24,8 +26,8 @@ from pyspark.sql import types as T
 
 from carefeed.operators import records
 from carefeed.plans import jobs
-from carefeed.schema import COMPAT, COUNTRY_COLUMNS, DEFAULT_ROUTES, STAGING_COLUMNS, STAGING_SCHEMA, struct_of
-from carefeed.sources.storage import parquet_table, read_parquet
+from carefeed.schema import COMPAT, DEFAULT_ROUTES, STAGING_COLUMNS, STAGING_SCHEMA, struct_of
+from carefeed.sources.storage import Table, parquet_table, qualified_path, read_parquet, write_country_tables
 from carefeed.sources.tables import work_root
 
 LEDGER_SCHEMA = T.StructType(
@@ -107,7 +109,7 @@ def load_new_files(
 def load_new_staging_rows(
     spark: SparkSession,
     staging_path: str,
-    target_path: str,
+    target: Table,
     checkpoint: str,
     as_of=None,
     mode: str = COMPAT,
@@ -115,9 +117,8 @@ def load_new_staging_rows(
 ) -> None:
     """Enrich, route and append staging rows not loaded by an earlier run.
 
-    Runs until the staging files present now are consumed, then stops. The
-    country folder is written by the streaming file sink, whose log makes
-    each batch visible once even when a run is stopped and restarted.
+    Runs until the staging files present now are consumed, then stops.
+    ``target`` is a Parquet table that other loads may append to as well.
     """
     as_of = jobs.resolve_as_of(as_of)
     if not _is_dir(spark, staging_path):
@@ -125,22 +126,11 @@ def load_new_staging_rows(
         # makes a glob that matches exactly this one file.
         staging_path = f"{staging_path[:-1]}[{staging_path[-1]}]"
     stream = spark.readStream.schema(STAGING_SCHEMA).parquet(staging_path)
-    rows = records.country_rows(stream, as_of, mode, routes)
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", target_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("target_table")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-COUNTRY_READ_SCHEMA = T.StructType(
-    list(struct_of(*COUNTRY_COLUMNS).fields) + [T.StructField("target_table", T.StringType(), True)]
-)
+    source = hashlib.md5(qualified_path(spark, checkpoint).encode()).hexdigest()
 
+    def load(batch: DataFrame, number: int) -> None:
+        rows = records.country_rows(batch, as_of, mode, routes)
+        write_country_tables(rows, target, routes, load_id=f"{source}-{number}")
 
-def read_stream_output(spark: SparkSession, target_path: str) -> DataFrame:
-    return read_parquet(spark, COUNTRY_READ_SCHEMA, [target_path]).select("target_table", *COUNTRY_COLUMNS)
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

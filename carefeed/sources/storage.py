@@ -8,6 +8,7 @@ at-least-once under task retries.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -137,20 +138,28 @@ ROUTED_READ_SCHEMA = T.StructType(list(COUNTRY_SCHEMA.fields) + [T.StructField("
 
 
 def write_country_tables(
-    rows: DataFrame, target: Table, routes: Mapping[str, str] = DEFAULT_ROUTES, mode: str = "append"
+    rows: DataFrame,
+    target: Table,
+    routes: Mapping[str, str] = DEFAULT_ROUTES,
+    mode: str = "append",
+    load_id: str | None = None,
 ) -> None:
     """Write routed rows (``target_table`` + twelve columns) to their tables.
 
     Parquet: one write into ``target.path`` partitioned by ``target_table``
-    (one sub-folder per table, partition pruning for readers). JDBC: the rows
+    (one sub-folder per table, partition pruning for readers) and, below it, by
+    load. Every write is a new load unless ``load_id`` names one: rows written
+    again under the same id replace that load's rows and no others. JDBC: the rows
     are persisted once and appended to each routed table in turn; a row for a
     table that ``routes`` does not name fails the write before it begins.
     """
     if target.format == "parquet":
-        rows.select(*COUNTRY_COLUMNS, "target_table").write.mode(mode).partitionBy("target_table").parquet(
-            target.path
-        )
+        loaded = rows.select(*COUNTRY_COLUMNS, "target_table", F.lit(f"load-{load_id or uuid.uuid4().hex}").alias("load_id"))
+        writer = loaded.write.mode(mode if load_id is None else "overwrite").partitionBy("target_table", "load_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(target.path)
         return
+    if load_id is not None:
+        raise ValueError("a database table cannot replace the rows of one load")
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     tables = sorted(set(routes.values()))
     try:

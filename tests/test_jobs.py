@@ -6,9 +6,17 @@ import os
 import pytest
 
 from carefeed.operators import constraints, records
+from carefeed.operators.quality import quality_profile
 from carefeed.plans import jobs, merge, resumable
 from carefeed.schema import STAGING_SCHEMA
-from carefeed.sources.storage import jdbc_table, parquet_table, read_country_tables, read_feed_text, read_staging
+from carefeed.sources.storage import (
+    jdbc_table,
+    parquet_table,
+    read_country_tables,
+    read_feed_text,
+    read_staging,
+    write_country_tables,
+)
 
 AS_OF = dt.date(2024, 3, 15)
 
@@ -206,18 +214,33 @@ def test_resumable_load_after_stops(spark, workdir):
     assert staged.count() == 30 and staged.select("line_id").distinct().count() == 30
 
 
-def test_incremental_country_load_takes_only_new_rows(spark, workdir):
-    staging = f"{workdir}/staging"
+def test_incremental_country_load_shares_the_country_tables(spark, workdir):
+    staging, target, ck = f"{workdir}/staging", parquet_table(f"{workdir}/out"), f"{workdir}/ck"
+
+    def stored():
+        return sorted(r["customer_id"] for r in read_country_tables(spark, target).collect())
+
+    write_country_tables(records.country_rows(_staging_rows(spark, [_row(cid="0")]), AS_OF), target)
     _staging_rows(spark, [_row(cid="1"), _row(cid="1")]).write.mode("append").parquet(staging)
-    out, ck = f"{workdir}/out", f"{workdir}/ck"
-    resumable.load_new_staging_rows(spark, staging, out, ck, AS_OF)
-    resumable.load_new_staging_rows(spark, staging, out, ck, AS_OF)
-    assert resumable.read_stream_output(spark, out).count() == 2
+    resumable.load_new_staging_rows(spark, staging, target, ck, AS_OF)
+    resumable.load_new_staging_rows(spark, staging, target, ck, AS_OF)
+    assert stored() == ["0", "1", "1"]
     _staging_rows(spark, [_row(cid="2", country="AUS")]).write.mode("append").parquet(staging)
-    resumable.load_new_staging_rows(spark, staging, out, ck, AS_OF)
-    assert sorted(r["target_table"] for r in resumable.read_stream_output(spark, out).collect()) == [
-        "table_australia_ab", "table_india_ab", "table_india_ab"
-    ]
+    resumable.load_new_staging_rows(spark, staging, target, ck, AS_OF)
+    write_country_tables(records.country_rows(_staging_rows(spark, [_row(cid="3")]), AS_OF), target)
+    assert stored() == ["0", "1", "1", "2", "3"]
+
+    # A stop after the write and before its commit: the last batch runs again.
+    last = max((f for f in os.listdir(f"{ck}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    resumable.load_new_staging_rows(spark, staging, target, ck, AS_OF)
+    assert stored() == ["0", "1", "1", "2", "3"]
+
+
+def test_quality_profile_of_an_empty_table(spark):
+    profile = quality_profile(_staging_rows(spark, [_row()]).limit(0)).collect()
+    assert len(profile) == 10 and all(r["rows"] == r["nulls"] == r["distinct_values"] == 0 for r in profile)
 
 
 def test_upsert_replaces_keys_and_keeps_the_rest(spark, workdir):
