@@ -12,8 +12,8 @@ Documents that share a band of registers are candidates. They are not paired wit
 each other: each band's members are compared with one leader, exactly, on their
 texts, and bands whose members end up in one class are done. In the others, the
 triangle inequality tells which members could have a link that their leader lacks;
-those lead in turn, and what is left after two rounds is compared in full, across
-classes only.
+those lead in turn. What is left after two rounds is compared across classes, member
+by member, wherever the two signatures leave a similarity of 0.8 possible.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefeed.llm.frames import pack, saved
@@ -34,6 +34,10 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8 all 32 bands differ in 3 of 1,000 pairs; at 0.5, 12 in 100 share one.
 BANDS, BAND_REGISTERS = 32, 8
 LEADER_ROUNDS = 2
+#: Bits kept of each register to compare whole signatures, in words of 64 registers.
+SKETCH_BITS, SKETCH_WORDS = 4, BANDS * BAND_REGISTERS // 64
+#: At a similarity of 0.8 the kept bits of 48 registers differ on average; 73 are four deviations more.
+MOST_DIFFERENT = 73
 #: Texts signed at a time, which bounds a task's memory.
 SIGNED_TEXTS = 256
 
@@ -86,7 +90,7 @@ def _points(signed, registers, element, text, count, low, high, until) -> None:
 
 
 def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """One key per band; none for a text without words."""
+    """One key per band, then the sketch: a few bits of every register. Null for a text without words."""
     for texts in batches:
         keys = []
         for at in range(0, len(texts), SIGNED_TEXTS):
@@ -95,7 +99,10 @@ def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             key = np.zeros(bits.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_REGISTERS):
                 key = mixed(key * np.uint64(0xD6E8FEB86659FD93) + bits[:, :, k])
-            keys += [None if np.isinf(s[0]) else k for s, k in zip(signed, key.view(np.int64), strict=True)]
+            bits = mixed(signed.view(np.uint64))
+            planes = [np.packbits((bits >> np.uint64(k)) & np.uint64(1) > 0, axis=1).view(np.int64) for k in range(SKETCH_BITS)]
+            signed_keys = np.hstack([key.view(np.int64), *planes])
+            keys += [None if np.isinf(s[0]) else k for s, k in zip(signed, signed_keys, strict=True)]
         yield pa.array(keys, pa.list_(pa.int64()))
 
 
@@ -118,6 +125,17 @@ def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(result)
 
 
+def _different_registers(a: str, b: str) -> Column:
+    """In how many registers two sketches differ."""
+    count = F.lit(0)
+    for word in range(SKETCH_WORDS):
+        differing = F.lit(0).cast("long")
+        for at in range(word, SKETCH_BITS * SKETCH_WORDS, SKETCH_WORDS):
+            differing = differing.bitwiseOR(F.col(a)[at].bitwiseXOR(F.col(b)[at]))
+        count = count + F.bit_count(differing)
+    return count
+
+
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``leader``, ``member`` and ``similarity`` of pairs of contents."""
     leading, led = texts.toDF("leader", "leading_text"), texts.toDF("member", "member_text")
@@ -129,7 +147,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all contents that a chain of similar texts connects with others.
 
-    ``contents`` has ``content`` and its ``bands``; ``texts`` has ``content`` and ``text``.
+    ``contents`` has ``content`` and its ``bands`` and ``sketch``; ``texts`` has ``content`` and ``text``.
     """
     members = contents.select("content", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -147,7 +165,13 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         if turn < LEADER_ROUNDS:
             leaders = leaders.groupBy("band").agg(F.max("first").alias("first"))
         leaders = leaders.select("band", F.col("first.content").alias("leader"), F.col("first.class").alias("led"))
-        meetings = placed.withColumnRenamed("content", "member").join(leaders, "band").filter("class <> led")
+        led, apart = placed.withColumnRenamed("content", "member"), F.expr("class <> led")
+        if turn == LEADER_ROUNDS:
+            sketches = contents.select("content", "sketch")
+            led = led.join(sketches.toDF("member", "sketch"), "member")
+            leaders = leaders.join(sketches.toDF("leader", "leading_sketch"), "leader")
+            apart = apart & (_different_registers("sketch", "leading_sketch") <= MOST_DIFFERENT)
+        meetings = led.join(leaders, "band").filter(apart)
         found = _compared(meetings.select("leader", "member").distinct(), texts)
         similar = found.filter(F.col("similarity") >= SIMILARITY).select("leader", "member").toDF("a", "b")
         links = similar if links is None else links.union(similar)
@@ -195,10 +219,15 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         id=F.monotonically_increasing_id(),
         key=F.col(key),
         content=F.md5(whole),
-        bands=F.arrow_udf(band_keys, "array<bigint>")(whole),
+        signature=F.arrow_udf(band_keys, "array<bigint>")(whole),
     )
     rows = saved(rows, "signed-documents")
-    contents = rows.groupBy("content").agg(F.first("bands").alias("bands"))
+    contents = rows.groupBy("content").agg(F.first("signature").alias("signature"))
+    contents = contents.select(
+        "content",
+        F.slice("signature", 1, BANDS).alias("bands"),
+        F.slice("signature", BANDS + 1, SKETCH_BITS * SKETCH_WORDS).alias("sketch"),
+    )
     classes = similar_contents(contents, rows.select("content", F.col("row")[text].alias("text")))
     classes = classes.withColumnRenamed("node", "content")
     placed = rows.select("id", "key", "content").join(classes, "content", "left")
