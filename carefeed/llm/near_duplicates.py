@@ -144,6 +144,17 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return saved(both.select("leader", "member", similarity.alias("similarity")), "compared")
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` joined by further ``links``; only whole classes are followed, not their members again."""
+    for end in ("a", "b"):
+        links = links.join(classes, links[end] == classes["node"], "left")
+        links = links.withColumn(end, F.coalesce("component", end)).select("a", "b")
+    grown = connected_components(links)
+    known = classes.join(grown.toDF("component", "into"), "component", "left")
+    known = known.select("node", F.coalesce("into", "component").alias("component"))
+    return saved(known.union(grown.join(classes, "node", "left_anti")), "classes")
+
+
 def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all contents that a chain of similar texts connects with others.
 
@@ -155,11 +166,12 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
     # The text that most others were edited from shares most bands, so it leads first.
     popular = members.groupBy("content").agg(F.sum("n").alias("meets"))
     placed = members.drop("n").join(popular, "content").withColumn("class", F.col("content"))
+    placed = saved(placed, "band-classes")
     texts = texts.join(popular.select("content"), "content").groupBy("content").agg(F.first("text").alias("text"))
     texts = saved(texts, "band-texts")
 
     waiting = placed.withColumn("near", F.lit(False))
-    links = classes = None
+    classes = None
     for turn in range(LEADER_ROUNDS + 1):
         leaders = waiting.select("band", F.struct("meets", "content", "class").alias("first"))
         if turn < LEADER_ROUNDS:
@@ -174,10 +186,11 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         meetings = led.join(leaders, "band").filter(apart)
         found = _compared(meetings.select("leader", "member").distinct(), texts)
         similar = found.filter(F.col("similarity") >= SIMILARITY).select("leader", "member").toDF("a", "b")
-        links = similar if links is None else links.union(similar)
         # Links within a class add nothing, so bands that hold one class are done.
-        if classes is None or not similar.isEmpty():
-            classes = connected_components(links)
+        if classes is None:
+            classes = connected_components(similar)
+        elif not similar.isEmpty():
+            classes = _merged(classes, similar)
         if turn == LEADER_ROUNDS:
             break
         placed = placed.join(classes, placed["content"] == classes["node"], "left").select(
@@ -218,15 +231,13 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         ("class_id", "kept"),
         id=F.monotonically_increasing_id(),
         key=F.col(key),
-        content=F.md5(whole),
+        content=F.unhex(F.md5(whole)),
         signature=F.arrow_udf(band_keys, "array<bigint>")(whole),
     )
     rows = saved(rows, "signed-documents")
-    contents = rows.groupBy("content").agg(F.first("signature").alias("signature"))
-    contents = contents.select(
-        "content",
-        F.slice("signature", 1, BANDS).alias("bands"),
-        F.slice("signature", BANDS + 1, SKETCH_BITS * SKETCH_WORDS).alias("sketch"),
+    contents = rows.groupBy("content").agg(
+        F.first(F.slice("signature", 1, BANDS)).alias("bands"),
+        F.first(F.slice("signature", BANDS + 1, SKETCH_BITS * SKETCH_WORDS)).alias("sketch"),
     )
     classes = similar_contents(contents, rows.select("content", F.col("row")[text].alias("text")))
     classes = classes.withColumnRenamed("node", "content")
