@@ -1,22 +1,24 @@
 """Score documents by masked pseudo-likelihood.
 
-A small network sees the two words on either side of a position and predicts the
-word between them. A document's score is the sum of the log-probabilities of all
-its words, each given both sides.
-
-The vocabulary, its classes and the weights come from the whole corpus. Words
-are counted everywhere; the most frequent ones form the vocabulary, the others
-share one entry. Output is factored: the network predicts a word's class, and
-the corpus counts give the word within its class (Mikolov et al., 2011). Every
-partition trains its own copy on a masked share of its words, copies are averaged by
-words seen, and the next pass starts from the average. Only the vocabulary and
-the weights, whose sizes are fixed, pass through the driver.
+A small network sees the two tokens on either side of a position and predicts the
+token between them. A document's score is the sum of the log-probabilities of all
+its tokens, each given both sides.
+
+Frequent words are tokens of their own, and their number grows with the corpus. All
+other words are spelled in pieces of two bytes, which are tokens too, so a rare word
+that is built like the others scores higher than gibberish. Output has two steps: the
+network predicts a token's class, then the token among those of its class, both from
+the same hidden layer (Mikolov et al., 2011). Every partition trains its own copy on a
+masked share of its tokens, copies are averaged by tokens seen, and the next pass starts
+from the average. Words are counted in Spark; only the frequent ones, about the square
+root of the corpus, and the weights pass through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,39 +30,75 @@ from pyspark.sql import functions as F
 from carefeed.llm.frames import saved
 from carefeed.llm.words import words_of
 
-VOCABULARY = 4096
-CLASSES = 64
+#: Words seen less often are spelled. Of the others, the square root of the corpus are tokens, and this many at least.
+OFTEN, LEAST_WORDS = 5, 4096
+#: Pieces are numbered by whether they begin a word, their first byte, and their second byte or none.
+PIECES = 2 * 256 * 257
 EMBEDDING, HIDDEN = 16, 32
 NEIGHBOURS = (-2, -1, 1, 2)
-#: Share of words masked, and so predicted, in a training pass.
+#: Share of tokens masked, and so predicted, in a training pass.
 MASKED = 0.15
 PASSES = 2
-TRAINED_WORDS, SCORED_WORDS = 1024, 32768
+TRAINED_TOKENS, SCORED_TOKENS = 4096, 16384
 LEARNING_RATE = 0.1
+#: Weights that are averaged together, in one row.
+AVERAGED = 4096
+
+
+def pieces_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all words in order, and how many each word has."""
+    if not len(words):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    words = words.cast(pa.large_string())
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.append(np.frombuffer(words.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], 0).astype(np.int64)
+    lengths = np.diff(offsets)
+    counts = (lengths + 1) // 2
+    ends = np.cumsum(counts)
+    # A word of odd length ends in half a piece, so the next one begins a byte earlier than its pieces tell.
+    first = 2 * np.arange(ends[-1]) - np.repeat(np.cumsum(lengths % 2) - lengths % 2, counts)
+    second = data[first + 1] + 1
+    second[ends[lengths % 2 == 1] - 1] = 0
+    pieces = data[first] * 257 + second
+    pieces[ends - counts] += 256 * 257
+    return pieces, counts
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Known words by falling frequency. Ids after them: other words, then the outside of a text."""
+    """Tokens by falling frequency; the id after them is the outside of a text."""
 
     words: pa.Array
+    word_ids: np.ndarray
+    piece_ids: np.ndarray
+    counts: np.ndarray
+    #: Class of each token, and the first token of each class and the end.
     classes: np.ndarray
-    within_class: np.ndarray
+    begins: np.ndarray
 
-    def sentences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Padded word ids of all texts, the place of each word in them, and the text it is from."""
+    def sentences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Padded token ids of all texts, the place of each token in them, the text it is from, and words per text."""
         words, owner = words_of(texts)
-        known = len(self.words)
-        ids = pc.fill_null(pc.index_in(words, self.words), known).to_numpy(zero_copy_only=False)
+        n_words = np.bincount(owner, minlength=len(texts))
+        known = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy(zero_copy_only=False)
+        spelled = known < 0
+        pieces, counts = pieces_of(words.filter(pa.array(spelled)))
+        sizes = np.ones(len(words), np.int64)
+        sizes[spelled] = counts
+        whole = np.repeat(~spelled, sizes)
+        ids = np.empty(len(whole), np.int64)
+        ids[whole] = self.word_ids[known[~spelled]]
+        ids[~whole] = self.piece_ids[pieces]
+        owner = np.repeat(owner, sizes)
         gap = max(NEIGHBOURS)
         places = np.arange(len(ids)) + gap * (owner + 1)
-        padded = np.full(len(ids) + gap * (len(texts) + 1), known + 1, np.int64)
+        padded = np.full(len(ids) + gap * (len(texts) + 1), len(self.counts), np.int64)
         padded[places] = ids
-        return padded, places, owner
+        return padded, places, owner, n_words
 
 
 def learn_vocabulary(documents: DataFrame, text: str) -> Vocabulary:
-    """Count all words of the corpus and class them by frequency."""
+    """Count all words of the corpus and their pieces, and class these tokens by frequency."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,33 +107,75 @@ def learn_vocabulary(documents: DataFrame, text: str) -> Vocabulary:
 
     counted = documents.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "word string, n bigint")
     counts = saved(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    all_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
+    size = max(LEAST_WORDS, isqrt(counts.agg(F.sum("n")).first()[0] or 0))
+    top = counts.filter(F.col("n") >= OFTEN).orderBy(F.desc("n"), "word").limit(size).toPandas()
+    words = pa.array(top["word"], pa.string())
 
-    seen = top["n"].to_numpy(np.float64)
-    # Classes hold equal shares of the square roots of frequencies; the last one is for all other words.
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PIECES, np.int64)
+        for batch in batches:
+            pieces, sizes = pieces_of(batch.column(0))
+            # Frequent words show once how words are spelled.
+            times = pc.if_else(pc.is_in(batch.column(0), words), 1, batch.column(1)).to_numpy(zero_copy_only=False)
+            total += np.bincount(pieces, np.repeat(times, sizes), minlength=PIECES).astype(np.int64)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["piece", "n"])
+
+    spelled = counts.select("word", "n").mapInArrow(spell, "piece bigint, n bigint")
+    pieces = spelled.groupBy("piece").agg(F.sum("n").alias("n")).orderBy("piece").toPandas()
+
+    seen = np.concatenate([top["n"], pieces["n"]]).astype(np.float64)
+    order = np.argsort(-seen, kind="stable")
+    ids = np.argsort(order)
+    piece_ids = np.zeros(PIECES, np.int64)
+    piece_ids[pieces["piece"].to_numpy(np.int64)] = ids[len(top) :]
+    seen = seen[order]
+    # Classes hold about equal shares of the square roots of frequencies.
     roots = np.cumsum(np.sqrt(seen))
-    classes = np.floor((roots - np.sqrt(seen)) / max(roots[-1] if len(roots) else 1, 1) * (CLASSES - 1)).astype(np.int64)
-    class_size = np.bincount(classes, seen, minlength=CLASSES)
-    other = -np.log(max(distinct - len(seen), 1))
-    return Vocabulary(
-        pa.array(top["word"], pa.string()),
-        np.append(classes, CLASSES - 1),
-        np.append(np.log(seen / class_size[classes]), other),
-    )
+    share = (roots - np.sqrt(seen)) / max(roots[-1] if len(roots) else 1, 1)
+    begins, classes = np.unique(np.floor(share * isqrt(len(seen))), return_index=True, return_inverse=True)[1:]
+    return Vocabulary(words, ids[: len(top)], piece_ids, seen, classes, np.append(begins, len(seen)))
+
+
+def log_share(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log-probability of one column in each row; ``logits`` is overwritten."""
+    logits -= logits.max(axis=1, keepdims=True)
+    chosen = logits[np.arange(len(column)), column]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def shares(logits: np.ndarray) -> np.ndarray:
+    """Probabilities of the columns in each row; ``logits`` is overwritten."""
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
+def descend(weight: np.ndarray, slope: np.ndarray, squares: np.ndarray) -> None:
+    """One AdaGrad step of ``weight`` in place; ``squares`` keeps its sums."""
+    squares += slope * slope
+    weight -= LEARNING_RATE * slope / np.sqrt(squares + 1e-8)
 
 
 class Network:
-    """Window network: neighbour embeddings, one hidden layer, class probabilities."""
+    """Window network: neighbour embeddings, one hidden layer, class and token probabilities."""
 
-    def __init__(self, words: int, seed: int = 0):
+    def __init__(self, vocabulary: Vocabulary, seed: int = 0):
         draw = np.random.default_rng(seed)
-        width = EMBEDDING * len(NEIGHBOURS)
-        shapes = [(words + 2, EMBEDDING), (width, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-        self.weights = [
-            (draw.normal(size=s) / np.sqrt(s[0] if i else EMBEDDING) if len(s) == 2 else np.zeros(s)).astype(np.float32)
-            for i, s in enumerate(shapes)
+        self.classes, self.begins = vocabulary.classes, vocabulary.begins
+        tokens, width = len(vocabulary.counts), EMBEDDING * len(NEIGHBOURS)
+        in_class = np.bincount(self.classes, vocabulary.counts)
+        weights = [
+            draw.normal(size=(tokens + 1, EMBEDDING)) / np.sqrt(EMBEDDING),
+            draw.normal(size=(width, HIDDEN)) / np.sqrt(width),
+            np.zeros(HIDDEN),
+            np.zeros((HIDDEN, len(in_class))),
+            np.log(in_class / max(in_class.sum(), 1)),
+            np.zeros((tokens, HIDDEN)),
+            np.log(vocabulary.counts / in_class[self.classes]),
         ]
+        self.weights = [w.astype(np.float32) for w in weights]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
@@ -105,61 +185,96 @@ class Network:
         parts = np.split(flat.astype(np.float32), ends[:-1])
         self.weights = [p.reshape(w.shape) for p, w in zip(parts, self.weights, strict=True)]
 
-    def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden layer and class log-probabilities for rows of neighbour ids."""
-        embedding, into, into_bias, out, out_bias = self.weights
-        x = embedding[around].reshape(len(around), -1)
-        h = np.tanh(x @ into + into_bias)
-        logits = h @ out + out_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return x, h, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs and hidden layer for rows of neighbour ids."""
+        embedding, into, into_bias = self.weights[:3]
+        x = embedding.take(around, axis=0).reshape(len(around), -1)
+        return x, np.tanh(x @ into + into_bias)
+
+    def by_class(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """The rows whose target is in a class, and the tokens of that class, for each class."""
+        of = self.classes[target].astype(np.int32)
+        order = np.argsort(of, kind="stable")
+        ends = np.cumsum(np.bincount(of, minlength=len(self.begins) - 1))
+        for c in np.unique(of):
+            yield order[ends[c - 1] if c else 0 : ends[c]], slice(self.begins[c], self.begins[c + 1])
+
+    def log_likelihood(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Log-probability of each target given its neighbours."""
+        out, out_bias, within, within_bias = self.weights[3:]
+        h = self.hidden(around)[1]
+        log_p = log_share(h @ out + out_bias, self.classes[target])
+        for rows, peers in self.by_class(target):
+            log_p[rows] += log_share(h[rows] @ within[peers].T + within_bias[peers], target[rows] - peers.start)
+        return log_p
 
     def train(self, around: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
-        """One AdaGrad step towards the target classes; ``squares`` keeps its sums."""
-        embedding, into, _, out, _ = self.weights
-        x, h, log_p = self.predict(around)
-        error = np.exp(log_p)
-        error[np.arange(len(target)), target] -= 1
+        """One AdaGrad step towards the targets."""
+        embedding, into, into_bias, out, out_bias, within, within_bias = self.weights
+        x, h = self.hidden(around)
+        error = shares(h @ out + out_bias)
+        error[np.arange(len(target)), self.classes[target]] -= 1
         error /= len(target)
-        back = (error @ out.T) * (1 - h * h)
-        cells = around.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
-        inputs = np.bincount(cells.ravel(), (back @ into.T).ravel(), minlength=embedding.size)
-        slopes = [inputs.reshape(embedding.shape), x.T @ back, back.sum(axis=0), h.T @ error, error.sum(axis=0)]
-        for weight, slope, total in zip(self.weights, slopes, squares, strict=True):
-            total += slope * slope
-            weight -= (LEARNING_RATE * slope / np.sqrt(total + 1e-8)).astype(np.float32)
+        back = error @ out.T
+        descend(out, h.T @ error, squares[3])
+        descend(out_bias, error.sum(axis=0), squares[4])
+        for rows, peers in self.by_class(target):
+            error = shares(h[rows] @ within[peers].T + within_bias[peers])
+            error[np.arange(len(rows)), target[rows] - peers.start] -= 1
+            error /= len(target)
+            back[rows] += error @ within[peers]
+            descend(within[peers], error.T @ h[rows], squares[5][peers])
+            descend(within_bias[peers], error.sum(axis=0), squares[6][peers])
+        back *= 1 - h * h
+        seen, at = np.unique(around, return_inverse=True)
+        cells = at.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
+        inputs = np.bincount(cells.ravel(), (back @ into.T).ravel()).reshape(-1, EMBEDDING).astype(np.float32)
+        rows, sums = embedding[seen], squares[0][seen]
+        descend(rows, inputs, sums)
+        embedding[seen], squares[0][seen] = rows, sums
+        descend(into, x.T @ back, squares[1])
+        descend(into_bias, back.sum(axis=0), squares[2])
+
+
+def averaged(copies: pa.Table) -> pa.Table:
+    """The mean of the same weights in all copies, by tokens seen."""
+    weights = pc.list_flatten(copies["weights"]).to_numpy().reshape(len(copies), -1)
+    mean = np.average(weights, axis=0, weights=copies["seen"].to_numpy()).astype(np.float32)
+    return pa.table({"part": copies["part"][:1], "weights": pa.array([mean], pa.list_(pa.float32()))})
 
 
 def train_network(documents: DataFrame, text: str, vocabulary: Vocabulary, passes: int = PASSES) -> Network:
     """Train on every partition of the corpus at once, averaging the copies after each pass."""
-    network = Network(len(vocabulary.words))
+    network = Network(vocabulary)
     texts = documents.select(F.col(text).cast("string").alias("text"))
     for turn in range(passes):
 
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
-            copy = Network(len(vocabulary.words))
+            copy = Network(vocabulary)
             copy.load(start)
             draw = np.random.default_rng([turn, TaskContext.get().partitionId()])
-            squares = [np.zeros(w.shape) for w in copy.weights]
+            squares = [np.zeros_like(w) for w in copy.weights]
             seen = 0
             for batch in batches:
-                padded, places, _ = vocabulary.sentences(batch.column(0))
+                padded, places = vocabulary.sentences(batch.column(0))[:2]
                 masked = places[draw.random(len(places)) < MASKED]
                 draw.shuffle(masked)
-                for at in range(0, len(masked), TRAINED_WORDS):
-                    some = masked[at : at + TRAINED_WORDS]
-                    copy.train(padded[some[:, None] + NEIGHBOURS], vocabulary.classes[padded[some]], squares)
+                for at in range(0, len(masked), TRAINED_TOKENS):
+                    some = masked[at : at + TRAINED_TOKENS]
+                    copy.train(padded[some[:, None] + NEIGHBOURS], padded[some], squares)
                 seen += len(masked)
             if seen:
-                flat = copy.flat().astype(np.float64)
-                columns = [np.arange(len(flat)), flat * seen, np.full(len(flat), seen)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "weighed", "seen"])
+                flat = copy.flat()
+                begins = np.arange(0, len(flat), AVERAGED)
+                weights = pa.ListArray.from_arrays(pa.array(np.append(begins, len(flat)), pa.int32()), pa.array(flat))
+                columns = [pa.array(begins), weights, pa.array(np.full(len(begins), seen))]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "weights", "seen"])
 
         start = network.flat()
-        copies = texts.mapInArrow(train, "place bigint, weighed double, seen bigint")
-        average = copies.groupBy("place").agg((F.sum("weighed") / F.sum("seen")).alias("weight")).toPandas()
+        copies = texts.mapInArrow(train, "part bigint, weights array<float>, seen bigint")
+        average = copies.groupBy("part").applyInArrow(averaged, "part bigint, weights array<float>").toArrow()
         if len(average):
-            network.load(average.sort_values("place")["weight"].to_numpy())
+            network.load(pc.list_flatten(average.sort_by("part")["weights"]).to_numpy())
     return network
 
 
@@ -174,17 +289,13 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     network = train_network(documents, text, vocabulary)
 
     def score(texts: pa.Array) -> pa.Array:
-        padded, places, owner = vocabulary.sentences(texts)
+        padded, places, owner, n_words = vocabulary.sentences(texts)
         log_p = np.zeros(len(places))
-        for at in range(0, len(places), SCORED_WORDS):
-            some = places[at : at + SCORED_WORDS]
-            word = padded[some]
-            by_class = network.predict(padded[some[:, None] + NEIGHBOURS])[2]
-            log_p[at : at + SCORED_WORDS] = by_class[np.arange(len(some)), vocabulary.classes[word]]
-            log_p[at : at + SCORED_WORDS] += vocabulary.within_class[word]
+        for at in range(0, len(places), SCORED_TOKENS):
+            some = places[at : at + SCORED_TOKENS]
+            log_p[at : at + SCORED_TOKENS] = network.log_likelihood(padded[some[:, None] + NEIGHBOURS], padded[some])
         sums = np.bincount(owner, log_p, minlength=len(texts))
-        counts = np.bincount(owner, minlength=len(texts))
-        return pa.StructArray.from_arrays([pa.array(counts), pa.array(sums)], ["n_words", "log_likelihood"])
+        return pa.StructArray.from_arrays([pa.array(n_words), pa.array(sums)], ["n_words", "log_likelihood"])
 
     scored = F.arrow_udf(score, "n_words bigint, log_likelihood double")(F.col(text).cast("string"))
     kept = documents.drop("n_words", "log_likelihood")
