@@ -33,8 +33,10 @@ FORMATS = (
 KINDS = (*[kind for kind, _, _ in FORMATS], "random")
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
-#: Alphabets of the encodings, in the order of their digits. URL-safe base64 is mapped to the plain one.
+#: Alphabets of the encodings, in the order of their digits. URL-safe base64 is mapped to the plain one,
+#: and lower-case base32 and base36 to upper case.
 HEX = "0123456789abcdef"
+BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
@@ -73,10 +75,16 @@ def randomness(tokens: DataFrame) -> DataFrame:
     """Adds ``p``: the p-value of the hypothesis that the symbols of ``found`` are independent and uniform."""
     alphabet = (
         F.when(F.col("found").rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(HEX))
-        .when(F.col("found").rlike("^[0-9A-Z]+$"), F.lit(BASE36))
+        # Lower-case letters alone are most likely words; hardly any random key of this length has no digit.
+        .when(F.col("found").rlike("^(?=.*[2-7])([2-7A-Z]+|[2-7a-z]+)$"), F.lit(BASE32))
+        .when(F.col("found").rlike("^([0-9A-Z]+|(?=.*[0-9])[0-9a-z]+)$"), F.lit(BASE36))
         .otherwise(F.lit(BASE64))
     )
-    plain = F.when(F.col("alphabet") == HEX, F.lower("found")).otherwise(F.translate("found", "-_", "+/"))
+    plain = (
+        F.when(F.col("alphabet") == HEX, F.lower("found"))
+        .when(F.col("alphabet") != BASE64, F.upper("found"))
+        .otherwise(F.translate("found", "-_", "+/"))
+    )
     values = F.transform(F.split("plain", ""), lambda c: F.instr(F.col("alphabet"), c) - 1.0)
     neighbours = F.arrays_zip(
         F.slice("values", F.lit(1), F.size("values") - 1).alias("a"),
