@@ -101,6 +101,32 @@ def stretches(member: np.ndarray, owner: np.ndarray, span: int, least: int) -> l
     return found
 
 
+def notices_within(words: list, template: list, least: int) -> list[tuple[int, int, int]]:
+    """First word, last word and number of aligned words of each notice in a stretch."""
+    found, parts = [], [(0, len(words))]
+    while parts:
+        start, end = parts.pop()
+        begin = start
+        while end - begin >= least:
+            pairs = patience_pairs(words[begin:end], template)
+            enough = len(pairs) >= least
+            if not enough or pairs[-1][0] - pairs[0][0] + 1 >= 2 * least:
+                # Repeated notices hide each other's anchors or are aligned as one: look at one notice's length at a time.
+                skipped = pairs[0][0] if enough else 0
+                single = patience_pairs(words[begin + skipped : min(begin + skipped + len(template), end)], template)
+                if len(single) >= least:
+                    pairs = [(i + skipped, j) for i, j in single]
+                elif not enough:
+                    begin += 1
+                    continue
+            first, last = begin + pairs[0][0], begin + pairs[-1][0]
+            found.append((first, last, len(pairs)))
+            # The alignment may have taken a later notice, so others can stand on both sides.
+            parts += [(start, first), (last + 1, end)]
+            break
+    return found
+
+
 def licenses_in(texts: pa.Array, notices: dict[str, tuple[str, ...]], coverage: float) -> list[list[dict]]:
     """Notices found in each text, with the places of their first and last word."""
     templates = [(name, words_of(pa.array([t]))[0]) for name, group in notices.items() for t in group]
@@ -114,18 +140,10 @@ def licenses_in(texts: pa.Array, notices: dict[str, tuple[str, ...]], coverage:
         least = int(np.ceil(coverage * len(wanted) - 1e-9))
         member = np.append(np.isin(np.arange(len(known)), wanted), False)[ids]
         for begin, end in stretches(member, owner, 2 * len(wanted), least):
-            while end - begin >= least:
-                pairs = patience_pairs(ids[begin:end].tolist(), wanted.tolist())
-                if len(pairs) < least:
-                    # Repeated notices hide each other's anchors: look at one notice's length at a time.
-                    pairs = patience_pairs(ids[begin : begin + len(wanted)].tolist(), wanted.tolist())
-                    if len(pairs) < least:
-                        begin += 1
-                        continue
-                text, first, last = owner[begin], begin + pairs[0][0], begin + pairs[-1][0]
-                place = {"first_word": int(first - begins[text]), "last_word": int(last - begins[text])}
-                found[text].append({"license": name, "coverage": len(pairs) / len(wanted), **place})
-                begin = last + 1
+            for first, last, aligned in notices_within(ids[begin:end].tolist(), wanted.tolist(), least):
+                text = owner[begin]
+                place = {"first_word": int(begin + first - begins[text]), "last_word": int(begin + last - begins[text])}
+                found[text].append({"license": name, "coverage": aligned / len(wanted), **place})
     return [sorted(f, key=lambda x: (x["first_word"], x["license"], x["last_word"])) for f in found]
 
 
