@@ -10,9 +10,10 @@ which a document's registers are full.
 
 Documents that share a band of registers are candidates. They are not paired with
 each other: each band's members are compared with one leader, exactly, on their
-texts, and bands whose members end up in one class are done. In the others, the
-triangle inequality tells which members could have a link that their leader lacks;
-those lead in turn. What is left after two rounds is compared across classes, member
+texts, and bands whose members end up in one class are done. In the others, members
+that are similar to the leader itself are done too: by the triangle inequality, all
+their links lead to members near the leader, which wait until they have led. Members
+that only a chain connects with the leader wait as well. What is left after two rounds is compared across classes, member
 by member, wherever the two signatures leave a similarity of 0.8 possible.
 """
 
@@ -149,7 +150,7 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = links.join(classes, links[end] == classes["node"], "left")
         links = links.withColumn(end, F.coalesce("component", end)).select("a", "b")
-    grown = connected_components(links)
+    grown = connected_components(links.filter("a <> b"))
     known = classes.join(grown.toDF("component", "into"), "component", "left")
     known = known.select("node", F.coalesce("into", "component").alias("component"))
     return saved(known.union(grown.join(classes, "node", "left_anti")), "classes")
@@ -177,12 +178,12 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         if turn < LEADER_ROUNDS:
             leaders = leaders.groupBy("band").agg(F.max("first").alias("first"))
         leaders = leaders.select("band", F.col("first.content").alias("leader"), F.col("first.class").alias("led"))
-        led, apart = placed.withColumnRenamed("content", "member"), F.expr("class <> led")
+        led, apart = placed.withColumnRenamed("content", "member"), F.expr("member <> leader")
         if turn == LEADER_ROUNDS:
             sketches = contents.select("content", "sketch")
             led = led.join(sketches.toDF("member", "sketch"), "member")
             leaders = leaders.join(sketches.toDF("leader", "leading_sketch"), "leader")
-            apart = apart & (_different_registers("sketch", "leading_sketch") <= MOST_DIFFERENT)
+            apart = F.expr("class <> led") & (_different_registers("sketch", "leading_sketch") <= MOST_DIFFERENT)
         meetings = led.join(leaders, "band").filter(apart)
         found = _compared(meetings.select("leader", "member").distinct(), texts)
         similar = found.filter(F.col("similarity") >= SIMILARITY).select("leader", "member").toDF("a", "b")
@@ -199,16 +200,17 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         placed = saved(placed, "band-classes")
         mixed_bands = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
         placed = placed.join(mixed_bands.filter("low <> high").select("band"), "band")
-        # Elsewhere a member waits to lead if it is not in its leader's class, or was near another class's leader.
-        near = found.filter((F.col("similarity") >= 2 * SIMILARITY - 1) & (F.col("similarity") < SIMILARITY))
-        near = meetings.join(near, ["leader", "member"]).select("band", F.col("member").alias("content")).distinct()
-        led = leaders.join(placed.withColumnRenamed("content", "leader"), ["band", "leader"])
+        # Elsewhere a member is done if it is similar to the leader itself and was never merely near one.
+        close = found.filter(F.col("similarity") >= 2 * SIMILARITY - 1 - 1e-9)
+        close = meetings.join(close, ["leader", "member"]).select(
+            "band", F.col("member").alias("content"), (F.col("similarity") >= SIMILARITY).alias("direct")
+        )
         waiting = (
             placed.join(waiting.select("band", "content", "near"), ["band", "content"])
-            .join(near.withColumn("nearer", F.lit(True)), ["band", "content"], "left")
-            .join(led.select("band", "leader", F.col("class").alias("led")), "band", "left")
-            .withColumn("near", F.col("near") | F.coalesce("nearer", F.lit(False)))
-            .filter("content <> leader AND (near OR class <> led)")
+            .join(close.distinct(), ["band", "content"], "left")
+            .join(leaders.select("band", "leader"), "band")
+            .withColumn("near", F.col("near") | F.coalesce(~F.col("direct"), F.lit(False)))
+            .filter("content <> leader AND (near OR direct IS NULL)")
         )
         waiting = saved(waiting.select("band", "content", "meets", "class", "near"), "waiting")
         if waiting.isEmpty():
