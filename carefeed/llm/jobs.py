@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from carefeed.llm import (
     decontaminate,
+    divergence,
+    fill_in_middle,
     licenses,
+    line_quality,
     lm_scoring,
     mixing,
     near_duplicates,
@@ -112,3 +115,76 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices that documents contain."""
     found = licenses.find_licenses(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.explode("licenses").alias("found")).select("doc_id", "found.*")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that has not seen the labels of a third of them."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = line_quality.fit_from_labels(documents, table(spark, tables_dir, "labels").filter(~held_out))
+    scored = line_quality.score_documents(documents, model)
+    predicted = (F.col("quality_score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), predicted.alias("predicted"))
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, and digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("formatted", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("formatted"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabularies of sources lie apart, and the terms that set each source apart."""
+    return divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source, coalesce(text, '') AS text
+  FROM documents
+),
+words AS (
+  SELECT doc, lang, source, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM docs
+),
+kept AS (SELECT lang, term, count(*) AS c FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+counts AS (SELECT lang, source, term, count(*) AS c FROM words SEMI JOIN kept USING (lang, term) GROUP BY ALL),
+sizes AS (SELECT lang, count(*) AS v, sum(c) AS n FROM kept GROUP BY ALL),
+groups AS (
+  SELECT g.lang, g.source, coalesce(s.v, 0) AS v, coalesce((SELECT sum(c) FROM counts c WHERE c.lang = g.lang AND c.source = g.source), 0) AS n
+  FROM (SELECT DISTINCT lang, source FROM docs) g LEFT JOIN sizes s USING (lang)
+),
+chances AS (
+  SELECT g.lang, g.source, k.term, coalesce(c.c, 0) AS c, CAST(1 + 1000000000 * (coalesce(c.c, 0) + 1) // (g.n + g.v) AS HUGEINT) AS p
+  FROM groups g JOIN kept k USING (lang) LEFT JOIN counts c ON c.lang = g.lang AND c.source = g.source AND c.term = k.term
+),
+pairs AS (
+  SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+  FROM chances a JOIN chances b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source GROUP BY ALL
+),
+terms AS (
+  SELECT c.lang, c.source, c.term AS item, (p - q) * (p - q) // q AS value
+  FROM chances c JOIN (
+    SELECT lang, term, CAST(1 + 1000000000 * (c + 1) // (n + v) AS HUGEINT) AS q FROM kept JOIN sizes USING (lang)
+  ) l USING (lang, term)
+  WHERE c > 0 AND p > q
+),
+found AS (
+  SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value
+  FROM groups a JOIN groups b ON a.lang = b.lang AND a.source <> b.source
+  LEFT JOIN pairs p ON p.lang = a.lang AND p.source = a.source AND p.item = b.source
+  UNION ALL SELECT lang, source, 'term', item, value FROM terms
+)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value,
+       CAST(row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS INT) AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 200
+"""
