@@ -18,6 +18,7 @@ TABLES = (
     "column_rules",
     "customer",
     "orders",
+    "documents",
 )
 
 
