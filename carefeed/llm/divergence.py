@@ -30,6 +30,8 @@ from carefeed.llm.texts import bytes_of, slices
 #: Bytes of the prefixes that are refined one after the other, before whole terms.
 PREFIXES = (4, 8)
 BILLION = 1_000_000_000
+#: Bytes of text counted together: the more, the fewer rows for frequent terms, and the more memory.
+COUNTED_BYTES = 16 << 20
 
 _BYTES = np.arange(256)
 _CAPITAL = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
@@ -66,7 +68,7 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents and occurrences of each term by language and source, and documents of each prefix by language."""
     for batch in batches:
-        for at, to in slices(batch["text"]):
+        for at, to in slices(batch["text"], COUNTED_BYTES):
             rows = batch.slice(at, to - at)
             lang, source = rows["lang"].dictionary_encode(), rows["source"].dictionary_encode()
             lang_of, source_of = (x.indices.to_numpy(zero_copy_only=False).astype(np.int64) for x in (lang, source))
