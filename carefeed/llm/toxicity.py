@@ -9,6 +9,7 @@ only on features that tell the grades apart.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefeed.llm.texts import slices
 from carefeed.llm.words import words_of
 
 #: Labels used for fitting, drawn by hash.
@@ -25,8 +27,11 @@ STEM = 4
 #: A feature must occur in this many of the labelled texts.
 LEAST_TEXTS = 3
 CHOOSING_STEPS, FITTING_STEPS, RATE, PENALTY = 100, 2000, 0.3, 1e-3
+#: Bytes of labelled text used for fitting; the text that reaches the bound is the last one.
+FITTED_BYTES = 64 << 20
 #: Texts split into words at a time, which bounds memory.
 FITTED_TEXTS, SCORED_TEXTS = 256, 2048
+_MODEL_TYPES = (pa.list_(pa.string()), pa.list_(pa.float64()), pa.list_(pa.float64()))
 
 
 def features_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -65,38 +70,44 @@ class Severity:
         return logistic(self.sums(texts)[:, None] - self.thresholds)
 
 
-def _distinct_features(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All feature names, and the (text, feature) pairs that occur, found a few texts at a time."""
-    chunks, owners = [], [np.zeros(0, np.int64)]
-    for at in range(0, len(texts), FITTED_TEXTS):
-        found, owner = features_of(texts.slice(at, FITTED_TEXTS))
+def _distinct_features(parts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All feature names, and the (text, feature) pairs that occur, found one part of the texts at a time."""
+    chunks, owners, texts = [], [np.zeros(0, np.int32)], 0
+    for part in parts:
+        found, owner = features_of(part)
         coded = found.dictionary_encode()
         size = max(len(coded.dictionary), 1)
         owner, ids = np.divmod(np.unique(owner * size + coded.indices.to_numpy(zero_copy_only=False)), size)
         chunks.append(pa.DictionaryArray.from_arrays(pa.array(ids, pa.int32()), coded.dictionary))
-        owners.append(owner + at)
+        owners.append((owner + texts).astype(np.int32))
+        texts += len(part)
     if not chunks:
         return pa.array([], pa.string()), owners[0], owners[0]
     merged = pa.chunked_array(chunks).unify_dictionaries().chunks
-    ids = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in merged]).astype(np.int64)
-    return merged[-1].dictionary, np.concatenate(owners), ids
+    ids = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in merged])
+    owner = np.concatenate(owners)
+    usual = np.bincount(ids, minlength=len(merged[-1].dictionary)) >= LEAST_TEXTS
+    return merged[-1].dictionary.filter(pa.array(usual)), *_only(usual, owner, ids)
 
 
-def fit(texts: pa.Array, grades: np.ndarray) -> Severity:
-    """Fit weights and thresholds to texts with grades 0, 1, 2, ... by proximal AdaGrad."""
-    names, owner, ids = _distinct_features(texts)
-    usual = np.bincount(ids, minlength=len(names)) >= LEAST_TEXTS
-    owner, ids = owner[usual[ids]], (np.cumsum(usual) - 1)[ids[usual[ids]]]
-    names = names.filter(pa.array(usual))
+def _only(kept: np.ndarray, owner: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of the features that are ``kept``, which are numbered anew."""
+    there = kept[ids]
+    return owner[there], (np.cumsum(kept, dtype=np.int32) - 1)[ids[there]]
 
+
+def fit(names: pa.Array, owner: np.ndarray, ids: np.ndarray, grades: np.ndarray) -> Severity:
+    """Fit weights and thresholds to texts with grades 0, 1, 2, ... by proximal AdaGrad.
+
+    Feature ``names[ids[i]]`` occurs in text ``owner[i]``.
+    """
     above = grades[:, None] >= np.arange(1, grades.max(initial=0) + 1)
     share = above.mean(axis=0) if len(grades) else np.zeros(0)
     thresholds = np.log((1 - share + 1e-6) / (share + 1e-6))
     # The penalised steps choose the features; the free ones fit the weights of those chosen.
     weights, thresholds = _descend(owner, ids, grades, np.zeros(len(names)), thresholds, CHOOSING_STEPS, PENALTY)
     kept = weights != 0
-    owner, ids = owner[kept[ids]], (np.cumsum(kept) - 1)[ids[kept[ids]]]
-    weights, thresholds = _descend(owner, ids, grades, weights[kept], thresholds, FITTING_STEPS, 0.0)
+    weights, thresholds = _descend(*_only(kept, owner, ids), grades, weights[kept], thresholds, FITTING_STEPS, 0.0)
     return Severity(names.filter(pa.array(kept)), weights, thresholds)
 
 
@@ -122,22 +133,51 @@ def _descend(owner, ids, grades, weights, thresholds, steps: int, penalty: float
     return weights, thresholds
 
 
+def _fit_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fits the model to labelled texts as they come, up to ``FITTED_BYTES`` of them."""
+    labels, read = [np.zeros(0, np.int64)], 0
+
+    def parts() -> Iterator[pa.Array]:
+        nonlocal read
+        for batch in batches:
+            for at in range(0, len(batch), FITTED_TEXTS):
+                rows = batch.slice(at, FITTED_TEXTS)
+                for at, to in slices(rows["text"]):
+                    if read < FITTED_BYTES:
+                        read += pc.sum(pc.binary_length(rows["text"].slice(at, to - at))).as_py()
+                        labels.append(rows["toxic"].to_numpy(zero_copy_only=False)[at:to].astype(np.int64))
+                        yield rows["text"].slice(at, to - at)
+
+    names, owner, ids = _distinct_features(parts())
+    grades = np.concatenate(labels)
+    first = fit(names, owner, ids, grades)
+    weight = np.zeros(len(names))
+    weight[pc.index_in(first.features, names).to_numpy(zero_copy_only=False)] = first.weights
+    sums = np.bincount(owner, weight[ids], minlength=len(grades))
+    found = (grades == 1) & (sums > 0)
+    severe = found & (sums > np.median(sums[found])) if found.any() else found
+    model = fit(names, owner, ids, grades + severe)
+    columns = [pa.array([c]) for c in (model.features.to_pylist(), model.weights, model.thresholds)]
+    yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, _MODEL_TYPES)], ["features", "weights", "thresholds"])
+
+
 def fit_from_labels(documents: DataFrame, labels: DataFrame, rows: int = FITTED_ROWS) -> Severity:
     """A model from documents labelled toxic (1) or not (0), by up to ``rows`` of the labels.
 
     The labels do not say how severe a toxic text is, so a first fit on two grades
     finds the toxic features, and toxic texts with more of them than half of the others
-    get grade 2. Without toxic labels nothing is toxic.
+    get grade 2. Without toxic labels nothing is toxic. One task fits the model, to at most ``FITTED_BYTES`` of text,
+    and only its features and weights reach Spark's driver.
     """
     toxic = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", "toxic").distinct()
     toxic = toxic.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
-    some = documents.select("doc_id", "text").join(F.broadcast(toxic), "doc_id")
-    sample = some.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).toArrow()
-    texts, grades = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int64)
-    sums = fit(texts, grades).sums(texts)
-    found = (grades == 1) & (sums > 0)
-    severe = found & (sums > np.median(sums[found])) if found.any() else found
-    return fit(texts, grades + severe)
+    some = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(toxic), "doc_id")
+    sample = some.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "toxic", "text")
+    sample = sample.select("text", F.col("toxic").cast("int").alias("toxic"))
+    fitted = sample.mapInArrow(_fit_task, "features array<string>, weights array<double>, thresholds array<double>").first()
+    if fitted is None:
+        return Severity(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
+    return Severity(pa.array(fitted["features"], pa.string()), np.array(fitted["weights"]), np.array(fitted["thresholds"]))
 
 
 def grade_documents(documents: DataFrame, model: Severity, text: str = "text") -> DataFrame:
