@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefeed.operators import quality
 from carefeed.operators.components import connected_components
 from carefeed.schema import PLACEHOLDER_ID
 
@@ -34,3 +35,19 @@ def connected_ids(staging: DataFrame) -> DataFrame:
     )
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
+
+
+def cluster_conflicts(staging: DataFrame) -> DataFrame:
+    """Ids used for more than one person, beside the cluster that they may hold together.
+
+    Adds ``cluster_id``, ``cluster_size`` and ``shared_persons`` to the rows of ``customer_id_conflicts``: how many of
+    the id's (name, birth date) pairs another id has too. An id with two or more may join ids that belong apart.
+    Empty and placeholder ids are in no cluster.
+    """
+    _, members = identity_links(staging)
+    shared = members.groupBy("_name", "dob").agg(F.count(F.lit(1)).alias("ids")).filter("ids > 1")
+    counted = members.join(shared, ["_name", "dob"]).groupBy("customer_id").agg(F.count(F.lit(1)).alias("shared_persons"))
+    found = quality.customer_id_conflicts(staging).join(connected_ids(staging), "customer_id", "left")
+    return found.join(counted, "customer_id", "left").select(
+        "customer_id", "variants", "rows", "cluster_id", "cluster_size", F.coalesce("shared_persons", F.lit(0)).alias("shared_persons")
+    )

@@ -7,6 +7,7 @@ whole parse runs as one scan-filter-project stage with no shuffle.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -109,12 +110,15 @@ def classify_lines(lines: DataFrame, mode: str = COMPAT, keep_fields: bool = Fal
     The typed columns are meaningful only where ``outcome`` is ``ok``.
     ``keep_fields`` also keeps the split line as ``_fields``.
     """
-    mode = check_mode(mode)
-    passthrough = lines.columns
-    dates, outcome, typed, f = _classifier(mode, _jvm_key())
-    df = computed_once(with_fields(lines), _DATES, dates)
+    return classify_fields(with_fields(lines), lines.columns, mode, keep_fields)
+
+
+def classify_fields(split: DataFrame, keep: Sequence[str], mode: str = COMPAT, keep_fields: bool = False) -> DataFrame:
+    """``classify_lines`` for lines that were split by ``with_fields``; ``keep`` names the columns carried along."""
+    dates, outcome, typed, f = _classifier(check_mode(mode), _jvm_key())
+    df = computed_once(split, _DATES, dates)
     return df.select(
-        *[F.col(c) for c in passthrough],
+        *[F.col(c) for c in keep],
         outcome.alias("outcome"),
         *typed,
         *([f] if keep_fields else []),

@@ -109,8 +109,8 @@ def country_rows(
 
 
 def enabled_routes(route_codes: DataFrame) -> DataFrame:
-    """``country_code``, ``target_table`` of the enabled routes."""
-    return route_codes.filter(F.col("enabled")).select(
+    """``country_code``, ``target_table`` of the enabled routes; a row without a country has none."""
+    return route_codes.filter(F.col("enabled") & (F.col("country_code") != "")).select(
         F.col("country_code").alias("_route_code"), "target_table"
     )
 

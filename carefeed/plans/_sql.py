@@ -56,6 +56,14 @@ STAGING_COLS = (
 COUNTRY_COLS = STAGING_COLS + ", age, days_since_last_consulted"
 
 
+def duck_split(source: str) -> str:
+    """Every line with ``fields``, its text without whitespace split on pipes."""
+    return f"""SELECT *, CASE WHEN stripped = '' THEN ['']
+                     WHEN rtrim(stripped, '|') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(stripped, '|'), '|') END AS fields
+      FROM (SELECT *, regexp_replace(value, '[\\s\\x0B]+', '', 'g') AS stripped FROM {source}) s0"""
+
+
 def duck_classified(mode: str = "compat", source: str = "feed_lines") -> str:
     """CTE body: every line with ``outcome`` and the typed staging columns."""
     lcd_check = (
@@ -78,10 +86,7 @@ FROM (
     SELECT *, len(fields) AS n, fields[2] AS tag, {duck_date('fields[5]')} AS open_date,
            {duck_date('fields[11]')} AS dob, fields[6] AS raw_lcd, {duck_date('fields[6]')} AS lcd_parsed
     FROM (
-      SELECT *, CASE WHEN stripped = '' THEN ['']
-                     WHEN rtrim(stripped, '|') = '' THEN []::VARCHAR[]
-                     ELSE string_split(rtrim(stripped, '|'), '|') END AS fields
-      FROM (SELECT *, regexp_replace(value, '[\\s\\x0B]+', '', 'g') AS stripped FROM {source}) s0
+      {duck_split(source)}
     ) s1
   ) s2
 ) s3"""

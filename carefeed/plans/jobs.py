@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.operators import constraints, ingest, records
+from carefeed.operators import constraints, ingest, records, resends
 from carefeed.schema import COMPAT, DEFAULT_ROUTES, check_mode
 from carefeed.sources.storage import (
     Table,
@@ -28,7 +28,7 @@ from carefeed.sources.storage import (
     read_staging,
     write_country_tables,
 )
-from carefeed.sources.tables import work_root
+from carefeed.sources.tables import fresh_location, work_root
 
 
 class MalformedFeedError(RuntimeError):
@@ -114,6 +114,41 @@ def load_staging(
     return report
 
 
+def load_with_log(
+    classified: DataFrame, log: str, staging: Table, quarantine: Table, keep: Sequence[str] = ("line_id", "feed_file")
+) -> DataFrame:
+    """Load classified lines and keep a record of what became of each; returns that record.
+
+    Every line is stored once in ``log``, a new folder, with its ``outcome`` and, where that is ``ok``, the staging
+    columns. Staging (with the columns that ``keep`` names) and quarantine are then filled from there, so
+    lines are parsed once however many are rejected.
+    """
+    accepted = F.col("outcome") == ingest.OK
+    lines = [c for c in classified.columns if c not in ("outcome", *records.STAGING_COLUMNS)]
+    typed = [F.when(accepted, F.col(c)).alias(c) for c in records.STAGING_COLUMNS]
+    rows = classified.select(*lines, "outcome", *typed)
+    rows.write.parquet(log)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(log)
+    append(stored.filter(accepted).select(*keep, *records.STAGING_COLUMNS), staging)
+    append(stored.filter(ingest.is_rejected(F.col("outcome"))).select(*lines, F.col("outcome").alias("reject_reason")), quarantine)
+    return stored
+
+
+def load_current_files(lines: DataFrame, files: DataFrame, log: str, staging: Table, quarantine: Table, replaced: Table) -> None:
+    """Stage only the lines of files that no later file of their delivery replaces.
+
+    ``replaced`` gets each other listed file with the ``current_file`` that stands in its place. What is loaded depends
+    on the manifest alone, not on the order in which files arrive or are read.
+    """
+    location = fresh_location(files.sparkSession, "current-files")
+    resends.current_files(files).write.parquet(location)
+    known = files.sparkSession.read.schema("feed_file string, current_file string").parquet(location)
+    current = F.col("feed_file") == F.col("current_file")
+    append(known.filter(~current), replaced)
+    loaded = lines.join(known.filter(current).select("feed_file"), "feed_file", "left_semi")
+    load_with_log(ingest.classify_lines(loaded), log, staging, quarantine)
+
+
 def load_countries(
     spark: SparkSession,
     staging: Table,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carefeed.operators import constraints, records
 from carefeed.plans import jobs, merge, resumable
 from carefeed.schema import COMPAT, CORRECTED, COUNTRY_COLUMNS, DEFAULT_ROUTES, STAGING_COLUMNS
+from carefeed.sources import catalog
 from carefeed.sources.storage import (
     jdbc_table,
     parquet_table,
@@ -275,22 +276,39 @@ def incremental_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_country_tables(spark, target)
 
 
+def _country_tables(stored: DataFrame, location: str) -> dict[str, str]:
+    """Country tables of the catalog made for one run, holding the rows of ``stored``."""
+    run = uuid.uuid4().hex
+    tables = {name: f"{name}_{run}" for name in DEFAULT_ROUTES.values()}
+    catalog.replace_country_tables(stored, tables, location)
+    return tables
+
+
+def _last_read(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """The rows of a run's country tables, whose names are given up; the rows stay."""
+    rows = catalog.read_country_tables(spark, tables)
+    for name in tables.values():
+        spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def country_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly enriched staging rows into the country tables by
-    (target_table, customer_id); returns the merged tables as written."""
+    (target_table, customer_id), in place; returns what the tables then hold."""
     t = TableSet(spark, tables_dir)
-    out = parquet_table(fresh_location(spark, "country_upsert"))
-    merge.upsert_countries(spark, t.staging_records, t.country_records, out, REPORT_AS_OF)
-    return read_country_tables(spark, out)
+    root = fresh_location(spark, "country_upsert")
+    tables = _country_tables(t.country_records, f"{root}/before")
+    merge.upsert_countries(spark, t.staging_records, tables, f"{root}/after", REPORT_AS_OF)
+    return _last_read(spark, tables)
 
 
 def refresh_country_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country rows with age and days recomputed at the report date, written
-    as the new version of the country tables."""
-    t = TableSet(spark, tables_dir)
-    out = parquet_table(fresh_location(spark, "refresh_country_derived"))
-    merge.refresh_countries(t.country_records, out, REPORT_AS_OF)
-    return read_country_tables(spark, out)
+    """Recompute age and days of the country tables' rows at the report date,
+    in place; returns what the tables then hold."""
+    root = fresh_location(spark, "refresh_country_derived")
+    tables = _country_tables(TableSet(spark, tables_dir).country_records, f"{root}/before")
+    merge.refresh_countries(spark, tables, f"{root}/after", REPORT_AS_OF)
+    return _last_read(spark, tables)
 
 
 RESUME_STAGING_LOAD_SQL = (

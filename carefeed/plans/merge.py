@@ -1,9 +1,7 @@
-"""Country-table maintenance: upsert by customer and refresh of derived values.
+"""Maintenance of stored tables in place: upsert, refresh of derived values, repair of dates.
 
-Both jobs write a new version of the country tables to ``out``, which must
-not exist yet (Spark cannot overwrite a folder it is reading, and nothing
-already stored is deleted); switching readers to the new version is the
-caller's step.
+The tables are those of Spark's catalog. Each job reads a table and replaces its rows;
+``location`` is a new folder for them. A job that fails leaves the tables as they were.
 """
 
 from __future__ import annotations
@@ -12,32 +10,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carefeed.operators import dedupe, records
+from carefeed.operators import dedupe, records, repair
 from carefeed.plans.jobs import resolve_as_of
 from carefeed.schema import COMPAT, COUNTRY_COLUMNS, DEFAULT_ROUTES
-from carefeed.sources.storage import Table, write_country_tables
+from carefeed.sources import catalog
 
 
 def upsert_countries(
     spark: SparkSession,
     staging: DataFrame,
-    current: DataFrame,
-    out: Table,
+    tables: Mapping[str, str],
+    location: str,
     as_of=None,
     mode: str = COMPAT,
     routes: Mapping[str, str] = DEFAULT_ROUTES,
 ) -> None:
-    """Replace every current row whose (table, customer id) the fresh staging
+    """Replace every stored row whose (table, customer id) the fresh staging
     rows carry by that key's chosen fresh row; insert new keys once; keep
     the rest as stored."""
     fresh = records.country_rows(staging, resolve_as_of(as_of), mode, routes)
-    merged = dedupe.merge_country_rows(current.select("target_table", *COUNTRY_COLUMNS), fresh)
-    write_country_tables(merged, out, routes, mode="error")
+    merged = dedupe.merge_country_rows(catalog.read_country_tables(spark, tables), fresh)
+    catalog.replace_country_tables(merged, tables, location)
 
 
-def refresh_countries(
-    current: DataFrame, out: Table, as_of=None, routes: Mapping[str, str] = DEFAULT_ROUTES
-) -> None:
-    """Recompute age and days since consultation of stored rows at ``as_of``."""
-    refreshed = records.enrich(current.select("target_table", *records.STAGING_COLUMNS), resolve_as_of(as_of), COMPAT)
-    write_country_tables(refreshed.select("target_table", *COUNTRY_COLUMNS), out, routes, mode="error")
+def refresh_countries(spark: SparkSession, tables: Mapping[str, str], location: str, as_of=None) -> None:
+    """Recompute age and days since consultation of all stored rows at ``as_of``."""
+    stored = catalog.read_country_tables(spark, tables).select("target_table", *records.STAGING_COLUMNS)
+    refreshed = records.enrich(stored, resolve_as_of(as_of), COMPAT)
+    catalog.replace_country_tables(refreshed.select("target_table", *COUNTRY_COLUMNS), tables, location)
+
+
+def repair_consultation_dates(spark: SparkSession, staging: str, lines: DataFrame, location: str) -> DataFrame:
+    """Put the real consultation dates of the feed back into the staging table; returns its rows with their ``status``.
+
+    The status is stored beside the rows. A second run finds nothing left to change.
+    """
+    rows = repair.with_real_consultations(spark.table(staging), lines)
+    catalog.replace_rows(staging, rows, location)
+    return spark.read.schema(rows.schema).parquet(location)

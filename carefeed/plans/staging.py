@@ -250,3 +250,20 @@ r(s, d) AS (
 )
 SELECT s AS customer_id, min(d) AS cluster_id, count(*) AS cluster_size FROM r GROUP BY s
 """
+
+
+def cluster_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids used for more than one person, beside the identity clusters they hold together."""
+    return identity.cluster_conflicts(TableSet(spark, tables_dir).staging_records)
+
+
+CLUSTER_CONFLICTS_SQL = f"""
+WITH members AS (
+  SELECT DISTINCT customer_id, lower(customer_name) AS n, dob FROM staging_records
+  WHERE customer_id NOT IN ('', '000000000') AND customer_name <> '' AND dob IS NOT NULL
+)
+SELECT c.customer_id, c.variants, c.rows, i.cluster_id, i.cluster_size,
+       (SELECT count(*) FROM members m WHERE m.customer_id = c.customer_id AND EXISTS (
+          SELECT 1 FROM members o WHERE o.customer_id <> m.customer_id AND o.n = m.n AND o.dob = m.dob)) AS shared_persons
+FROM ({CUSTOMER_ID_CONFLICTS_SQL}) c LEFT JOIN ({CUSTOMER_IDENTITY_CLUSTERS_SQL}) i USING (customer_id)
+"""

@@ -106,6 +106,8 @@ FEED_FILE_SCHEMA = T.StructType(
     ]
 )
 
+FEED_TEXT_SCHEMA = T.StructType([T.StructField("feed_file", T.StringType(), True), T.StructField("body", T.StringType(), True)])
+
 COUNTRY_RECORD_SCHEMA = ROUTED_SCHEMA
 
 ROUTE_CODE_SCHEMA = T.StructType(
@@ -129,6 +131,7 @@ COLUMN_RULE_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "feed_lines": FEED_LINE_SCHEMA,
     "feed_files": FEED_FILE_SCHEMA,
+    "feed_texts": FEED_TEXT_SCHEMA,
     "staging_records": STAGING_SCHEMA,
     "country_records": COUNTRY_RECORD_SCHEMA,
     "route_codes": ROUTE_CODE_SCHEMA,

@@ -13,11 +13,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carefeed.schema import COUNTRY_COLUMNS, COUNTRY_SCHEMA, DEFAULT_ROUTES, STAGING_SCHEMA
+from carefeed.sources.tables import fresh_location
 
 _SECRET_OPTIONS = {"password"}
 
@@ -232,3 +233,46 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def visible_name(path: Column) -> Column:
+    """``path`` as a file name that Spark's readers do not skip; ``url_decode`` turns it back.
+
+    They skip names that start with ``_`` or ``.``, and take ``=`` in a folder's name for a column.
+    """
+    name = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
+    return F.regexp_replace(F.regexp_replace(name, "(^|/)_", "$1%5F"), "(^|/)[.]", "$1%2E")
+
+
+def read_landed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files that lie in ``folder`` under the ``visible_name`` of their path.
+
+    ``feed_file`` is that path, ``value`` the line without its end: LF, CRLF or CR. Files ending in ``.gz`` or ``.bz2``
+    are unpacked, a byte order mark is no text, and an empty file has no lines. ``block`` is where the piece of
+    the file that held the line begins, and ``place`` rises with the lines of a piece.
+    """
+    root = qualified_path(spark, folder)
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    below = F.substr(F.url_decode("_metadata.file_path"), F.lit(len(root) + 2))
+    return lines.select(
+        F.url_decode(below).alias("feed_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+
+
+def read_numbered_text(spark: SparkSession, folder: str) -> DataFrame:
+    """``feed_file``, ``line_no`` and ``value`` of all lines of ``read_landed_text``, numbered from 1 in each file.
+
+    Spark reads a large file in pieces, each in order. The lines are stored once with their places in the pieces;
+    the pieces before a line's own then give its number, so no file has to be read by a single task.
+    """
+    location = fresh_location(spark, "numbered-text")
+    lines = read_landed_text(spark, folder)
+    lines.write.parquet(location)
+    lines = spark.read.schema(lines.schema).parquet(location)
+    pieces = lines.groupBy("feed_file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.coalesce(F.sum("n").over(Window.partitionBy("feed_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    pieces = pieces.select("feed_file", "block", (earlier - F.col("first") + 1).alias("shift"))
+    return lines.join(pieces, ["feed_file", "block"]).select("feed_file", (F.col("place") + F.col("shift")).alias("line_no"), "value")

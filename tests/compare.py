@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "feed_lines",
     "feed_files",
+    "feed_texts",
     "staging_records",
     "country_records",
     "route_codes",

@@ -8,7 +8,8 @@ import pytest
 from carefeed.operators import constraints, records
 from carefeed.operators.quality import quality_profile
 from carefeed.plans import jobs, merge, resumable
-from carefeed.schema import STAGING_SCHEMA
+from carefeed.schema import DEFAULT_ROUTES, STAGING_SCHEMA
+from carefeed.sources import catalog
 from carefeed.sources.storage import (
     jdbc_table,
     parquet_table,
@@ -246,18 +247,23 @@ def test_quality_profile_of_an_empty_table(spark):
 def test_upsert_replaces_keys_and_keeps_the_rest(spark, workdir):
     current = records.country_rows(_staging_rows(spark, [_row(cid="1", name="Old"), _row(cid="1", name="Old"), _row(cid="7")]), AS_OF)
     fresh = _staging_rows(spark, [_row(cid="1", name="New"), (("Newer", "1", dt.date(2021, 1, 1), None, "FLU", "Kim", "KA", "IND", dt.date(1990, 1, 1), True)), _row(cid="8")])
-    out = parquet_table(f"{workdir}/u")
-    merge.upsert_countries(spark, fresh, current, out, AS_OF)
-    got = sorted((r["customer_id"], r["customer_name"]) for r in read_country_tables(spark, out).collect())
-    assert got == [("1", "Newer"), ("7", "Ana"), ("8", "Ana")]
+    tables = {name: f"{name}_upserted" for name in DEFAULT_ROUTES.values()}
+    catalog.replace_country_tables(current, tables, f"{workdir}/before")
+    for turn in range(2):
+        merge.upsert_countries(spark, fresh, tables, f"{workdir}/{turn}", AS_OF)
+        got = sorted((r["customer_id"], r["customer_name"]) for r in catalog.read_country_tables(spark, tables).collect())
+        assert got == [("1", "Newer"), ("7", "Ana"), ("8", "Ana")]
+    merge.refresh_countries(spark, tables, f"{workdir}/later", "2034-03-15")
+    ages = {r["age"] for r in catalog.read_country_tables(spark, tables).collect()}
+    assert ages == {r["age"] + 10 for r in current.collect()}
 
 
 def test_route_table_enables_new_country(spark):
     routes = spark.createDataFrame(
-        [("IND", "table_india_ab", True), ("PHIL", "table_philippines_ab", True), ("AUS", "table_australia_ab", False)],
+        [("IND", "table_india_ab", True), ("PHIL", "table_philippines_ab", True), ("AUS", "table_australia_ab", False), ("", "table_usa_ab", True)],
         "country_code string, target_table string, enabled boolean",
     )
-    rows = _staging_rows(spark, [_row(country="phil"), _row(country="Phil"), _row(country="AUS"), _row(country=None), _row(country="ind")])
+    rows = _staging_rows(spark, [_row(country="phil"), _row(country="Phil"), _row(country="AUS"), _row(country=None), _row(country=""), _row(country="ind")])
     got = sorted(r["target_table"] for r in records.route_by_table(records.conform_staging(rows), routes).collect())
     assert got == ["table_india_ab", "table_philippines_ab", "table_philippines_ab"]
 

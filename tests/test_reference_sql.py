@@ -8,9 +8,9 @@ of rows.
 import pytest
 
 from compare import assert_same
-from carefeed.plans import countries, delivery, feed, loads, staging
+from carefeed.plans import corrections, countries, delivery, feed, history, loads, staging
 
-MODULES = (feed, loads, staging, countries, delivery)
+MODULES = (feed, loads, staging, countries, delivery, corrections, history)
 PAIRS = sorted(
     (m.__name__.rsplit(".", 1)[1], n[: -len("_SQL")].lower())
     for m in MODULES
