@@ -13,8 +13,8 @@ each other: each band's members are compared with one leader, exactly, on their
 texts, and bands whose members end up in one class are done. In the others, members
 that are similar to the leader itself are done too: by the triangle inequality, all
 their links lead to members near the leader, which wait until they have led. Members
-that only a chain connects with the leader wait as well. What is left after two rounds is compared across classes, member
-by member, wherever the two signatures leave a similarity of 0.8 possible.
+that only a chain connects with the leader wait as well. What is left after two rounds gets longer signatures, and
+members of different classes are compared, on their texts, wherever these leave a similarity of 0.8 possible.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ SIMILARITY = 0.8
 #: At a similarity of 0.8 all 32 bands differ in 3 of 1,000 pairs; at 0.5, 12 in 100 share one.
 BANDS, BAND_REGISTERS = 32, 8
 LEADER_ROUNDS = 2
-#: Bits kept of each register to compare whole signatures, in words of 64 registers.
-SKETCH_BITS, SKETCH_WORDS = 4, BANDS * BAND_REGISTERS // 64
-#: At a similarity of 0.8 the kept bits of 48 registers differ on average; 73 are four deviations more.
-MOST_DIFFERENT = 73
+#: Registers of the longer signatures, in words of 64, and bits kept of each.
+SKETCH_WORDS, SKETCH_BITS = 16, 2
+#: At a similarity of 0.8 the kept bits of 154 registers differ on average; 200 are four deviations more.
+MOST_DIFFERENT = 200
 #: Texts signed at a time, which bounds a task's memory.
 SIGNED_TEXTS = 256
 
@@ -91,7 +91,7 @@ def _points(signed, registers, element, text, count, low, high, until) -> None:
 
 
 def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """One key per band, then the sketch: a few bits of every register. Null for a text without words."""
+    """One key per band; null for a text without words."""
     for texts in batches:
         keys = []
         for at in range(0, len(texts), SIGNED_TEXTS):
@@ -100,13 +100,19 @@ def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             key = np.zeros(bits.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_REGISTERS):
                 key = mixed(key * np.uint64(0xD6E8FEB86659FD93) + bits[:, :, k])
-            bits = mixed(signed.view(np.uint64))
-            planes = [np.packbits((bits >> np.uint64(k)) & np.uint64(1) > 0, axis=1).view(np.int64) for k in range(SKETCH_BITS)]
-            signed_keys = np.hstack([key.view(np.int64), *planes])
-            keys += [None if np.isinf(s[0]) else k for s, k in zip(signed, signed_keys, strict=True)]
+            keys += [None if np.isinf(s[0]) else k for s, k in zip(signed, key.view(np.int64), strict=True)]
         yield pa.array(keys, pa.list_(pa.int64()))
 
 
+def sketches(texts: pa.Array) -> pa.Array:
+    """A few bits of every register of the longer signature: the lowest ones of all, then the next."""
+    found = []
+    for at in range(0, len(texts), SIGNED_TEXTS):
+        bits = mixed(signatures(texts.slice(at, SIGNED_TEXTS), 64 * SKETCH_WORDS).view(np.uint64))
+        found += np.hstack([np.packbits(bits >> np.uint64(k) & np.uint64(1) > 0, axis=1).view(np.int64) for k in range(SKETCH_BITS)]).tolist()
+    return pa.array(found, pa.list_(pa.int64()))
+
+
 def overlap(a: pa.Array, b: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of the texts' shingles, computed exactly."""
     result = np.zeros(len(a))
@@ -159,7 +165,7 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all contents that a chain of similar texts connects with others.
 
-    ``contents`` has ``content`` and its ``bands`` and ``sketch``; ``texts`` has ``content`` and ``text``.
+    ``contents`` has ``content`` and its ``bands``; ``texts`` has ``content`` and ``text``.
     """
     members = contents.select("content", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -180,9 +186,11 @@ def similar_contents(contents: DataFrame, texts: DataFrame) -> DataFrame:
         leaders = leaders.select("band", F.col("first.content").alias("leader"), F.col("first.class").alias("led"))
         led, apart = placed.withColumnRenamed("content", "member"), F.expr("member <> leader")
         if turn == LEADER_ROUNDS:
-            sketches = contents.select("content", "sketch")
-            led = led.join(sketches.toDF("member", "sketch"), "member")
-            leaders = leaders.join(sketches.toDF("leader", "leading_sketch"), "leader")
+            led = led.join(waiting.select("band").distinct(), "band", "left_semi")
+            compared = texts.join(led.select(F.col("member").alias("content")), "content", "left_semi")
+            signed = saved(compared.select("content", F.arrow_udf(sketches, "array<bigint>")("text").alias("sketch")), "sketches")
+            led = led.join(signed.toDF("member", "sketch"), "member")
+            leaders = leaders.join(signed.toDF("leader", "leading_sketch"), "leader")
             apart = F.expr("class <> led") & (_different_registers("sketch", "leading_sketch") <= MOST_DIFFERENT)
         meetings = led.join(leaders, "band").filter(apart)
         found = _compared(meetings.select("leader", "member").distinct(), texts)
@@ -234,13 +242,10 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
         id=F.monotonically_increasing_id(),
         key=F.col(key),
         content=F.unhex(F.md5(whole)),
-        signature=F.arrow_udf(band_keys, "array<bigint>")(whole),
+        bands=F.arrow_udf(band_keys, "array<bigint>")(whole),
     )
     rows = saved(rows, "signed-documents")
-    contents = rows.groupBy("content").agg(
-        F.first(F.slice("signature", 1, BANDS)).alias("bands"),
-        F.first(F.slice("signature", BANDS + 1, SKETCH_BITS * SKETCH_WORDS)).alias("sketch"),
-    )
+    contents = rows.groupBy("content").agg(F.first("bands").alias("bands"))
     classes = similar_contents(contents, rows.select("content", F.col("row")[text].alias("text")))
     classes = classes.withColumnRenamed("node", "content")
     placed = rows.select("id", "key", "content").join(classes, "content", "left")
