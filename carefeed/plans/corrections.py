@@ -11,9 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from carefeed.operators import headers
-from carefeed.plans import jobs, merge
-from carefeed.plans._sql import STAGING_COLS, duck_classified, duck_split
-from carefeed.schema import HEADER_LABELS, STAGING_COLUMNS, STAGING_SCHEMA, struct_of
+from carefeed.plans import jobs, loads, merge
+from carefeed.plans._sql import STAGING_COLS, duck_age, duck_classified, duck_elapsed_days, duck_route, duck_split
+from carefeed.plans.delivery import TRAILER_COUNT_CHECK_SQL
+from carefeed.schema import COUNTRY_COLUMNS, HEADER_LABELS, STAGING_COLUMNS, STAGING_SCHEMA, struct_of
 from carefeed.sources import catalog
 from carefeed.sources.storage import parquet_table, read_parquet
 from carefeed.sources.tables import TableSet, fresh_location
@@ -47,8 +48,34 @@ def repair_consultation_dates(spark: SparkSession, tables_dir: str) -> DataFrame
     return repaired
 
 
-LOAD_CURRENT_FILES_SQL = f"""
-WITH RECURSIVE
+def clean_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All delivered files to country tables without copies; returns the tables' rows with their lines."""
+    t = TableSet(spark, tables_dir)
+    root = fresh_location(spark, "clean_country_load")
+    tables = loads.country_tables_of(t.country_records, f"{root}/before")
+    staging, quarantine, held_back = (parquet_table(f"{root}/{n}") for n in ("staging", "quarantine", "held_back"))
+    jobs.load_clean(
+        t.feed_lines, t.feed_files, tables, f"{root}/after", f"{root}/log", staging, quarantine, held_back, loads.REPORT_AS_OF
+    )
+    loads.last_read(spark, tables)
+    columns = ("line_id", "target_table", *COUNTRY_COLUMNS)
+    return read_parquet(spark, struct_of(*columns), [f"{root}/after"]).select(*columns)
+
+
+def retention_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete customers without contact for ten years; returns the receipt."""
+    t = TableSet(spark, tables_dir)
+    root = fresh_location(spark, "retention_purge")
+    tables = loads.country_tables_of(t.country_records, f"{root}/before")
+    name = f"customer_staging_ab_{uuid.uuid4().hex}"
+    catalog.create_table(spark, name, t.path("staging_records"), STAGING_SCHEMA)
+    receipt = merge.purge_expired(spark, name, tables, t.feed_lines, f"{root}/after", loads.REPORT_AS_OF)
+    loads.last_read(spark, tables)
+    spark.sql(f"DROP TABLE {name}")
+    return receipt
+
+
+_DELIVERIES = """
 linked AS (
   SELECT feed_file AS s, resend_of AS d FROM feed_files WHERE resend_of IS NOT NULL
   UNION SELECT resend_of, feed_file FROM feed_files WHERE resend_of IS NOT NULL
@@ -57,7 +84,10 @@ reached(s, d) AS (
   SELECT feed_file, feed_file FROM feed_files
   UNION SELECT r.s, l.d FROM reached r JOIN linked l ON l.s = r.d
 ),
-deliveries AS (SELECT s AS feed_file, min(d) AS delivery FROM reached GROUP BY s),
+deliveries AS (SELECT s AS feed_file, min(d) AS delivery FROM reached GROUP BY s)"""
+
+LOAD_CURRENT_FILES_SQL = f"""
+WITH RECURSIVE {_DELIVERIES},
 ranked AS (
   SELECT feed_file, row_number() OVER (PARTITION BY delivery ORDER BY received_at DESC, feed_file DESC) AS rn
   FROM feed_files JOIN deliveries USING (feed_file)
@@ -98,3 +128,42 @@ SELECT {', '.join('coalesce(r.real_date, s.last_consulted_date) AS last_consulte
 FROM staging_records s LEFT JOIN sent r
   ON s.last_consulted_date = s.open_date AND {' AND '.join(f's.{c} = r.{c}' for c in _SAME)}
 """
+
+_PERSON = """customer_id, CASE WHEN customer_id IN ('', '000000000') THEN (customer_name, dob) END"""
+
+CLEAN_COUNTRY_LOAD_SQL = f"""
+WITH RECURSIVE {_DELIVERIES},
+sound AS (
+  SELECT f.* FROM feed_files f JOIN ({TRAILER_COUNT_CHECK_SQL}) t USING (feed_file) WHERE t.status <> 'mismatch'
+),
+ranked AS (
+  SELECT feed_file, received_at, row_number() OVER (PARTITION BY delivery ORDER BY received_at DESC, feed_file DESC) AS rn
+  FROM sound JOIN deliveries USING (feed_file)
+),
+lasts AS (
+  SELECT *, row_number() OVER (PARTITION BY {_PERSON} ORDER BY received_at DESC, feed_file DESC, line_no DESC, line_id DESC) AS place
+  FROM ({duck_classified('corrected')}) x JOIN (SELECT feed_file, received_at FROM ranked WHERE rn = 1) r USING (feed_file)
+  WHERE outcome = 'ok'
+)
+SELECT line_id, {duck_route('country')} AS target_table, {STAGING_COLS}, {duck_age('dob')} AS age,
+       {duck_elapsed_days('last_consulted_date')} AS days_since_last_consulted
+FROM lasts WHERE place = 1 AND {duck_route('country')} IS NOT NULL
+"""
+
+RETENTION_PURGE_SQL = f"""
+WITH held AS (
+  SELECT 's' AS part, customer_id, customer_name, dob, open_date, last_consulted_date FROM staging_records
+  UNION ALL SELECT 'c', customer_id, customer_name, dob, open_date, last_consulted_date FROM country_records
+  UNION ALL SELECT 'f', customer_id, customer_name, dob, open_date, last_consulted_date
+  FROM ({duck_classified('corrected')}) x WHERE outcome = 'ok'
+),
+dated AS (
+  SELECT part, customer_id, max(greatest(
+           CASE WHEN open_date <= DATE '2024-03-15' THEN open_date END,
+           CASE WHEN last_consulted_date <= DATE '2024-03-15' THEN last_consulted_date END)) OVER (PARTITION BY {_PERSON}) AS latest
+  FROM held
+)
+SELECT customer_id, max(latest) AS last_contact, count(*) FILTER (WHERE part = 's') AS staging_rows,
+       count(*) FILTER (WHERE part = 'c') AS country_rows
+FROM dated WHERE latest < DATE '2014-03-15' AND part <> 'f' GROUP BY customer_id
+"""

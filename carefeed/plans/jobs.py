@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carefeed.operators import constraints, ingest, records, resends
-from carefeed.schema import COMPAT, DEFAULT_ROUTES, check_mode
+from carefeed.operators import constraints, delivery, ingest, persons, records, resends
+from carefeed.schema import COMPAT, CORRECTED, DEFAULT_ROUTES, check_mode
+from carefeed.sources import catalog
 from carefeed.sources.storage import (
     Table,
     append,
@@ -149,6 +150,39 @@ def load_current_files(lines: DataFrame, files: DataFrame, log: str, staging: Ta
     load_with_log(ingest.classify_lines(loaded), log, staging, quarantine)
 
 
+def load_clean(
+    lines: DataFrame,
+    files: DataFrame,
+    tables: Mapping[str, str],
+    location: str,
+    log: str,
+    staging: Table,
+    quarantine: Table,
+    held_back: Table,
+    as_of=None,
+    routes: Mapping[str, str] = DEFAULT_ROUTES,
+) -> None:
+    """From all delivered files to country tables that hold every person once at most.
+
+    Files whose trailer names another number of records than they hold go to ``held_back``. Of each delivery the last
+    other file is staged, with real consultation dates. A person's last line gives the row in the table
+    of their country. The rows replace those of the catalog's country ``tables`` and are stored in ``location``,
+    a new folder, with their ``line_id``. Reruns give the same rows.
+    """
+    spark = files.sparkSession
+    declared = delivery.trailer_counts(lines, files).filter("status = 'mismatch'").drop("status")
+    append(declared, held_back)
+    held = spark.read.schema(declared.schema).parquet(held_back.path)
+    chosen = resends.current_files(files, held).filter("feed_file = current_file").select("feed_file")
+    loaded = lines.join(files.select("feed_file", "received_at").join(chosen, "feed_file", "left_semi"), "feed_file")
+    stored = load_with_log(ingest.classify_lines(loaded, CORRECTED), log, staging, quarantine)
+    staged = persons.with_person(stored.filter(F.col("outcome") == ingest.OK))
+    arrival = F.struct("received_at", "feed_file", "line_no", "line_id")
+    last = staged.groupBy(*persons.PERSON).agg(F.max_by(F.struct("line_id", *records.STAGING_COLUMNS), arrival).alias("last"))
+    rows = records.enrich(last.select("last.*"), resolve_as_of(as_of), CORRECTED)
+    catalog.replace_country_tables(records.routed(records.with_target_table(rows, routes)), tables, location)
+
+
 def load_countries(
     spark: SparkSession,
     staging: Table,

@@ -276,7 +276,7 @@ def incremental_country_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_country_tables(spark, target)
 
 
-def _country_tables(stored: DataFrame, location: str) -> dict[str, str]:
+def country_tables_of(stored: DataFrame, location: str) -> dict[str, str]:
     """Country tables of the catalog made for one run, holding the rows of ``stored``."""
     run = uuid.uuid4().hex
     tables = {name: f"{name}_{run}" for name in DEFAULT_ROUTES.values()}
@@ -284,7 +284,7 @@ def _country_tables(stored: DataFrame, location: str) -> dict[str, str]:
     return tables
 
 
-def _last_read(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+def last_read(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """The rows of a run's country tables, whose names are given up; the rows stay."""
     rows = catalog.read_country_tables(spark, tables)
     for name in tables.values():
@@ -297,18 +297,18 @@ def country_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     (target_table, customer_id), in place; returns what the tables then hold."""
     t = TableSet(spark, tables_dir)
     root = fresh_location(spark, "country_upsert")
-    tables = _country_tables(t.country_records, f"{root}/before")
+    tables = country_tables_of(t.country_records, f"{root}/before")
     merge.upsert_countries(spark, t.staging_records, tables, f"{root}/after", REPORT_AS_OF)
-    return _last_read(spark, tables)
+    return last_read(spark, tables)
 
 
 def refresh_country_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute age and days of the country tables' rows at the report date,
     in place; returns what the tables then hold."""
     root = fresh_location(spark, "refresh_country_derived")
-    tables = _country_tables(TableSet(spark, tables_dir).country_records, f"{root}/before")
+    tables = country_tables_of(TableSet(spark, tables_dir).country_records, f"{root}/before")
     merge.refresh_countries(spark, tables, f"{root}/after", REPORT_AS_OF)
-    return _last_read(spark, tables)
+    return last_read(spark, tables)
 
 
 RESUME_STAGING_LOAD_SQL = (

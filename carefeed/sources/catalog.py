@@ -49,14 +49,13 @@ def read_country_tables(spark: SparkSession, tables: Mapping[str, str]) -> DataF
 def replace_country_tables(rows: DataFrame, tables: Mapping[str, str], location: str) -> None:
     """Replace the rows of every country table by those of ``rows`` that carry its ``target_table``.
 
-    All rows are written at once, then the tables are pointed to their parts of ``location``, a new folder. A table that
-    does not exist yet is created. Rows for a table that ``tables`` does not name fail the job before any table changes.
+    All rows are written at once, then the tables are pointed to their parts of ``location``, a new folder. Columns that
+    the tables do not have stay unseen in them. A table that does not exist yet is created. Rows for a table that ``tables`` does not name fail the job before any table changes.
     """
     known = F.coalesce(F.col("target_table").isin(*tables), F.lit(False))
     wrong = F.raise_error(F.concat(F.lit("no country table for "), F.coalesce("target_table", F.lit("null"))))
-    rows.select("target_table", *COUNTRY_COLUMNS).filter(F.when(known, True).otherwise(wrong.cast("boolean"))).write.partitionBy(
-        "target_table"
-    ).parquet(location)
+    checked = rows.filter(F.when(known, True).otherwise(wrong.cast("boolean")))
+    checked.write.partitionBy("target_table").parquet(location)
     spark = rows.sparkSession
     for target, name in tables.items():
         part = f"{location}/target_table={target}"

@@ -9,9 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carefeed.operators import headers, history, ingest, resends
+from carefeed.operators import headers, history, ingest, records, resends
 from carefeed.plans import jobs, merge
-from carefeed.schema import HEADER_LABELS, STAGING_COLUMNS, STAGING_SCHEMA
+from carefeed.schema import DEFAULT_ROUTES, HEADER_LABELS, STAGING_COLUMNS, STAGING_SCHEMA
 from carefeed.sources import catalog, storage
 
 LINES = "feed_file string, line_no int, line_id long, value string"
@@ -203,3 +203,26 @@ def test_the_log_has_staged_columns_for_staged_lines_only(spark, workdir):
     assert log[1].customer_name == "Ana" and log[2].customer_name is None and log[3].outcome == "skip"
     assert spark.read.parquet(staging.path).count() == 1
     assert [(r.line_no, r.reject_reason) for r in spark.read.parquet(quarantine.path).collect()] == [(2, "too_few_fields")]
+
+
+def test_a_purge_keeps_persons_in_contact_and_finds_nothing_twice(spark, workdir):
+    old, recent, dob = dt.date(2010, 1, 1), dt.date(2020, 1, 1), dt.date(1987, 3, 6)
+
+    def row(cid, opened=old, consulted=None, name="Ana"):
+        return (name, cid, opened, consulted, "MVD", "Paul", "TN", "IND", dob, True)
+
+    # Made-up records: 1 is gone; 2 consulted later, as only the feed knows; 3 has a date in the future; the placeholder
+    # is shared by someone gone and someone who is not.
+    stored = [row("1"), row("1"), row("2"), row("3", dt.date(2090, 1, 1)), row("000000000"), row("000000000", recent, name="Bo"), row("4", recent)]
+    staged = spark.createDataFrame(stored, STAGING_SCHEMA)
+    staged.write.parquet(f"{workdir}/staging")
+    catalog.create_table(spark, "staging_to_purge", f"{workdir}/staging", STAGING_SCHEMA)
+    tables = {name: f"{name}_to_purge" for name in DEFAULT_ROUTES.values()}
+    catalog.replace_country_tables(records.country_rows(staged, "2024-03-15"), tables, f"{workdir}/countries")
+    lines = spark.createDataFrame([("f", 1, 1, _line("2", consulted="20220101"))], LINES)
+    receipt = merge.purge_expired(spark, "staging_to_purge", tables, lines, f"{workdir}/one", "2024-03-15")
+    assert {tuple(r) for r in receipt.collect()} == {("1", old, 2, 2), ("000000000", old, 1, 1)}
+    left = sorted((r.customer_id, r.customer_name) for r in spark.table("staging_to_purge").collect())
+    assert left == [("000000000", "Bo"), ("2", "Ana"), ("3", "Ana"), ("4", "Ana")]
+    assert sorted((r.customer_id, r.customer_name) for r in catalog.read_country_tables(spark, tables).collect()) == left
+    assert merge.purge_expired(spark, "staging_to_purge", tables, lines, f"{workdir}/two", "2024-03-15").isEmpty()
