@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carefeed.schema import FEED_FILE_SCHEMA
+from carefeed.schema import FEED_FILE_SCHEMA, FEED_LINE_SCHEMA
 from carefeed.sources.storage import qualified_path, read_feed_text, read_parquet
 
-LineSource = Callable[[list[str]], DataFrame]
+#: Gives the lines of the files that a micro-batch of manifest rows names.
+LineSource = Callable[[DataFrame], DataFrame]
 
 
 def manifest_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -47,30 +48,31 @@ def manifest_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
 
 
 def table_lines(lines: DataFrame) -> LineSource:
-    """Lines of the named files from a feed-line table.
+    """Lines of the arrived files from a feed-line table, found by a join with their manifest rows."""
 
-    The path list becomes an ``IN`` filter pushed to the Parquet scan, so row
-    groups of other files are skipped by their statistics.
-    """
-
-    def lines_of(paths: list[str]) -> DataFrame:
-        return lines.filter(F.col("feed_file").isin(paths))
+    def lines_of(batch: DataFrame) -> DataFrame:
+        return lines.join(batch.select("feed_file"), "feed_file", "left_semi")
 
     return lines_of
 
 
 def text_lines(spark: SparkSession) -> LineSource:
-    """Lines of the named files read as text from their paths.
+    """Lines of the arrived files read as text from their paths.
 
     A distributed text read does not number lines, so ``line_id`` and
     ``line_no`` are NULL; ``feed_file`` is the path as the manifest names it.
+    Spark plans a read of files from a list of their paths, so this source, unlike
+    a table, takes the paths of a micro-batch to the driver.
     """
 
-    def lines_of(paths: list[str]) -> DataFrame:
+    def lines_of(batch: DataFrame) -> DataFrame:
+        paths = [r["feed_file"] for r in batch.select("feed_file").distinct().collect()]
+        if not paths:
+            return spark.createDataFrame([], FEED_LINE_SCHEMA)
         # The reader reports qualified paths; map them back to the manifest's.
         named = spark.createDataFrame([(qualified_path(spark, p), p) for p in paths], "_read string, feed_file string")
         read = read_feed_text(spark, paths).withColumnRenamed("feed_file", "_read")
-        joined = read.join(F.broadcast(named), "_read")
+        joined = read.join(named, "_read")
         return joined.select(
             F.lit(None).cast("long").alias("line_id"),
             "feed_file",
@@ -123,9 +125,3 @@ def run_stream(
     if until_caught_up:
         query.awaitTermination()
     return query
-
-
-def batch_paths(batch: DataFrame) -> list[str]:
-    """The file paths of one micro-batch (at most ``max_files_per_trigger``
-    manifest files' worth of rows)."""
-    return [r["feed_file"] for r in batch.select("feed_file").distinct().collect()]

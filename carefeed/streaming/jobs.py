@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carefeed.operators import ingest
 from carefeed.schema import COMPAT, STAGING_COLUMNS, struct_of
-from carefeed.streaming.arrivals import LineSource, batch_output, batch_paths, read_batches, run_stream
+from carefeed.streaming.arrivals import LineSource, batch_output, read_batches, run_stream
 
 # A file is in time for its business date until midnight UTC starting
 # feed_date + 8 days; later files are left out of the daily counts.
@@ -19,14 +19,9 @@ LATE_AFTER_DAYS = 8
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _batch_lines(batch: DataFrame, lines_of: LineSource, with_manifest: bool = True) -> DataFrame | None:
-    paths = batch_paths(batch)
-    if not paths:
-        return None
-    lines = lines_of(paths)
-    if with_manifest:
-        lines = lines.join(F.broadcast(batch.select("feed_file", "site_code", "feed_date", "received_at")), "feed_file")
-    return lines
+def _batch_lines(batch: DataFrame, lines_of: LineSource) -> DataFrame:
+    """The lines of a micro-batch's files with their site, business date and arrival."""
+    return lines_of(batch).join(batch.select("feed_file", "site_code", "feed_date", "received_at"), "feed_file")
 
 
 STAGED_STREAM_SCHEMA = T.StructType(
@@ -44,9 +39,7 @@ def stage_arrivals(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = _batch_lines(batch, lines_of, with_manifest=False)
-        if lines is None:
-            return
+        lines = lines_of(batch)
         # Two sinks read the batch: parse it once and keep it for both.
         classified = ingest.classify_lines(lines, mode).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -109,14 +102,8 @@ def count_daily(
         batch_output(batch.filter(late).select("feed_file", "site_code", "feed_date", "received_at"), f"{out}/late", batch_id)
         in_time = batch.filter(~late)
         files = in_time.groupBy("site_code", "feed_date").agg(F.count(F.lit(1)).alias("files"))
-        lines = _batch_lines(in_time, lines_of)
-        if lines is None:
-            staged = files.select("site_code", "feed_date").withColumn("staged_lines", F.lit(0).cast("long")).limit(0)
-        else:
-            classified = ingest.classify_lines(lines, COMPAT)
-            staged = classified.groupBy("site_code", "feed_date").agg(
-                F.count_if(F.col("outcome") == ingest.OK).alias("staged_lines")
-            )
+        classified = ingest.classify_lines(_batch_lines(in_time, lines_of), COMPAT)
+        staged = classified.groupBy("site_code", "feed_date").agg(F.count_if(F.col("outcome") == ingest.OK).alias("staged_lines"))
         partial = files.join(staged, ["site_code", "feed_date"], "left").select(
             "site_code", "feed_date", "files", F.coalesce("staged_lines", F.lit(0)).cast("long").alias("staged_lines")
         )
@@ -154,8 +141,6 @@ def monitor_quality(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _batch_lines(batch, lines_of)
-        if lines is None:
-            return
         o = F.col("outcome")
         classified = ingest.classify_lines(lines, COMPAT)
         # Tumbling one-hour event-time windows; they align to the epoch, so to UTC hours.
@@ -210,8 +195,6 @@ def track_customers(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _batch_lines(batch, lines_of)
-        if lines is None:
-            return
         staged = ingest.parse_lines(lines, COMPAT, keep=("line_id", "feed_file", "line_no", "received_at"))
         change = staged.groupBy("customer_id").agg(
             F.max(F.struct(*[F.col(c) for c in _STATE_FIELDS])).alias("last"), F.count(F.lit(1)).alias("updates")
