@@ -49,10 +49,13 @@ def test_distinct_customers_combine_before_shuffle(spark, small):
     assert text.index("partial_count") > text.index("Exchange")  # listed bottom-up after the shuffle
 
 
-def test_batch_lines_push_file_filter_to_scan(spark, small):
-    lines_of = arrivals.table_lines(_tables(spark, small).feed_lines)
-    text = plan(lines_of(["a", "b"]))
-    assert "PushedFilters" in text and "In(feed_file" in text
+def test_batch_lines_are_found_by_a_join_with_the_manifest(spark, small):
+    tables = _tables(spark, small)
+    lines, batch = tables.feed_lines, tables.feed_files.orderBy("feed_file").limit(2)
+    found = arrivals.table_lines(lines)(batch)
+    assert "LeftSemi" in plan(found)
+    names = [r["feed_file"] for r in batch.collect()]
+    assert found.count() == lines.filter(lines["feed_file"].isin(names)).count() > 0
 
 
 def test_detail_filter_reads_two_columns(spark, small):
