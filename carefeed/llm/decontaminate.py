@@ -6,27 +6,34 @@ of text position against item position. Shared q-grams are counted per item in
 overlapping diagonal bands; bands that reach the bound are verified by an alignment
 limited to the band. No occurrence within the budget is missed.
 
+A repeated character gives the same q-gram at every place. Such runs are matched as a
+whole, and two runs share at most as many q-grams as the shorter one has, so ruled
+lines don't fill memory, and a single one brings no band to the bound.
+
 Bytes are compared without regard to ASCII case, and any white space counts as a space.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carefeed.llm.frames import saved
+
 GRAM = 12
 #: Edits allowed per byte of an item; short items get fewer, so that a shared q-gram stays certain.
 EDIT_SHARE = 0.05
-#: Benchmarks larger than this are searched in several blocks, each small enough for every task.
-BLOCK_BYTES = 16 << 20
+#: Benchmarks larger than this are searched in several blocks, one after the other.
+BLOCK_BYTES = 8 << 20
 #: Text bytes looked at together, and bits of the first filter.
 CHUNK, FILTER_BITS = 1 << 20, 22
-#: Alignments computed together.
-ALIGNED = 512
+#: Places in a run of equal q-grams, bands counted together, and item bytes aligned together.
+RUN, COUNTED, ALIGNED = 1024, 1 << 22, 1 << 20
 
 LEAKS = "array<struct<item_id:bigint,start:bigint,end:bigint,edits:int>>"
 
@@ -52,14 +59,16 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items with an index of their q-grams."""
+    """Benchmark items with an index of their q-grams; equal ones in a row are one entry."""
 
     ids: np.ndarray
     texts: list[np.ndarray]
+    lengths: np.ndarray
     budget: np.ndarray
     keys: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    run: np.ndarray
     known: np.ndarray
 
     @classmethod
@@ -69,28 +78,90 @@ class Items:
         lengths = np.array([len(t) for _, t in rows], np.int64)
         keys = np.concatenate([grams(t) for _, t in rows] or [np.zeros(0, np.uint64)])
         counts = lengths - GRAM + 1
-        item = np.repeat(np.arange(len(rows)), counts)
-        place = np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)
-        order = np.argsort(keys, kind="stable")
+        item = np.repeat(np.arange(len(rows), dtype=np.int32), counts)
+        place = (np.arange(len(keys)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+        begins = run_begins(keys, place)
+        run = np.diff(np.append(begins, len(keys))).astype(np.int32)
+        begins, run = (x[np.argsort(keys[begins], kind="stable")] for x in (begins, run))
         known = np.zeros(1 << FILTER_BITS, bool)
         known[keys >> np.uint64(64 - FILTER_BITS)] = True
         budget = np.minimum((lengths * EDIT_SHARE).astype(np.int64), (lengths - GRAM) // GRAM)
         ids = np.array([i for i, _ in rows], np.int64)
-        return cls(ids, [t for _, t in rows], budget, keys[order], item[order], place[order], known)
+        return cls(ids, [t for _, t in rows], lengths, budget, keys[begins], item[begins], place[begins], run, known)
 
 
-def shared_grams(data: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text place, item and item place of every shared q-gram."""
-    found = []
+def run_begins(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where a q-gram differs from that of the place before."""
+    goes_on = np.zeros(len(keys), bool)
+    goes_on[1:] = (keys[1:] == keys[:-1]) & (np.diff(places) == 1)
+    return np.flatnonzero(~goes_on)
+
+
+def triangle(n: np.ndarray) -> np.ndarray:
+    """1 + 2 + ... + n, or 0 below 1."""
+    n = np.maximum(n, 0)
+    return n * (n + 1) // 2
+
+
+def shared_in_bands(place: np.ndarray, run: np.ndarray, text: np.ndarray, entry: np.ndarray, items: Items) -> np.ndarray:
+    """Text, item, band and shared q-grams for runs of a text that equal runs of an item.
+
+    Band b holds the diagonals from b to b + 2 half widths. Runs of r and s places share q-grams on
+    r + s - 1 diagonals, first one, then one more on each, and at the end one less.
+    """
+    item, other = items.item[entry].astype(np.int64), items.run[entry].astype(np.int64)
+    half = items.budget[item] + 1
+    before = place - items.place[entry] - other
+    first = (before + 1) // half - 1
+    bands = (before + run + other - 1) // half - first + 1
+    pair = np.repeat(np.arange(len(entry)), bands)
+    band = np.arange(len(pair)) - np.repeat(np.cumsum(bands) - bands, bands) + first[pair]
+    run, other, half = run[pair], other[pair], half[pair]
+    shared = np.zeros(len(pair), np.int64)
+    for sign, edge in ((1, band + 2), (-1, band)):
+        passed = edge * half - 1 - before[pair]
+        shared += sign * (triangle(passed) - triangle(passed - run) - triangle(passed - other) + triangle(passed - run - other))
+    return np.stack([text[pair], item[pair], band, np.minimum(shared, np.minimum(run, other))])
+
+
+def added_up(bands: np.ndarray) -> np.ndarray:
+    """One column for each text, item and band, with the sum of their shared q-grams."""
+    bands = bands[:, np.lexsort(bands[:3])]
+    new = np.flatnonzero(np.append(True, (np.diff(bands[:3]) != 0).any(axis=0))[: bands.shape[1]])
+    return np.vstack([bands[:3, new], np.add.reduceat(bands[3], new)]) if len(new) else bands
+
+
+def candidates(data: np.ndarray, bounds: np.ndarray, items: Items) -> np.ndarray:
+    """Text, item and band wherever a band shares enough q-grams with the whole item."""
+    least = items.lengths - GRAM + 1 - items.budget * GRAM
+    open_bands, found = np.zeros((4, 0), np.int64), []
     for at in range(0, len(data), CHUNK):
         keys = grams(data[at : at + CHUNK + GRAM - 1])
         places = np.flatnonzero(items.known[keys >> np.uint64(64 - FILTER_BITS)])
-        keys = keys[places]
+        keys, places = keys[places], places + at
+        text = np.searchsorted(bounds, places, "right") - 1
+        whole = places + GRAM <= bounds[text + 1]
+        keys, places, text = keys[whole], places[whole], text[whole]
+        begins = np.union1d(run_begins(keys, places), np.flatnonzero(places % RUN == 0))
+        run = np.diff(np.append(begins, len(places)))
+        keys, places, text = keys[begins], places[begins] - bounds[text[begins]], text[begins]
         low = np.searchsorted(items.keys, keys, "left")
         times = np.searchsorted(items.keys, keys, "right") - low
-        entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
-        found.append((np.repeat(places + at, times), items.item[entry], items.place[entry]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
+        # An item's run reaches over at most some twenty bands.
+        work = np.cumsum(times * (run + 20))
+        cuts = np.searchsorted(work, np.arange(COUNTED, work[-1] if len(work) else 0, COUNTED))
+        for some in np.split(np.arange(len(run)), np.unique(cuts)):
+            n = times[some]
+            of = np.repeat(some, n)
+            entry = np.repeat(low[some] - np.cumsum(n) + n, n) + np.arange(len(of))
+            shared = shared_in_bands(places[of], run[of], text[of], entry, items)
+            open_bands = added_up(np.hstack([open_bands, shared]))
+        text, item, band, shared = open_bands
+        ends = bounds[text] + (band + 2) * (items.budget[item] + 1) + items.lengths[item]
+        done = (ends <= at + CHUNK) | (at + CHUNK >= len(data))
+        found.append(open_bands[:3, done & (shared >= least[item])])
+        open_bands = open_bands[:, ~done]
+    return np.hstack(found) if found else open_bands[:3]
 
 
 def align(data: np.ndarray, texts: list[np.ndarray], first: np.ndarray, width: int, low: np.ndarray, high: np.ndarray):
@@ -126,37 +197,46 @@ def leaks_in(texts: pa.Array, items: Items) -> pa.Array:
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds, data = bounds - bounds[0], plain(raw)
-    results: list[list[dict]] = [[] for _ in range(len(texts))]
-
-    place, item, at = shared_grams(data, items)
-    text = np.searchsorted(bounds, place, "right") - 1
-    whole = place + GRAM <= bounds[text + 1]
-    place, item, at, text = place[whole], item[whole], at[whole], text[whole]
-    # Bands are twice as wide as an item's edits can spread, and each overlaps the next by half.
-    half = items.budget[item] + 1
-    band = (place - at - bounds[text]) // half
-    lengths = np.array([len(t) for t in items.texts], np.int64)
-    hits = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-    (text, item, band), shared = np.unique(hits, axis=1, return_counts=True)
-    enough = shared >= lengths[item] - GRAM + 1 - items.budget[item] * GRAM
-    text, item, band = text[enough], item[enough], band[enough]
-
-    seen = set()
-    order = np.argsort(lengths[item], kind="stable")
-    for some in np.split(order, range(ALIGNED, len(order), ALIGNED)) if len(order) else []:
+    text, item, band = candidates(data, bounds, items)
+    order = np.argsort(items.lengths[item], kind="stable")
+    text, item, band = text[order], item[order], band[order]
+    edits, ends = np.zeros((2, len(item)), np.int64)
+    at = 0
+    while at < len(item):
+        # Items of about the same length are aligned together.
+        some = slice(at, at + max(ALIGNED // int(items.lengths[item[at]]), 1))
+        some = slice(at, at + max(ALIGNED // int(items.lengths[item[some]][-1]), 1))
         half = items.budget[item[some]] + 1
         first = band[some] * half + bounds[text[some]]
         bodies = [items.texts[i] for i in item[some]]
-        edits, ends = align(data, bodies, first, int(half.max()) * 2, bounds[text[some]], bounds[text[some] + 1])
-        for t, i, e, end in zip(text[some], item[some], edits, ends, strict=True):
-            if e <= items.budget[i] and (t, i, end) not in seen:
-                seen.add((t, i, end))
-                begin = max(end - lengths[i], bounds[t])
-                letters = (raw[bounds[t] : end] & 0xC0) != 0x80
-                before = int(letters[: begin - bounds[t]].sum())
-                results[t].append(
-                    {"item_id": int(items.ids[i]), "start": before, "end": int(letters.sum()), "edits": int(e)}
-                )
+        edits[some], ends[some] = align(data, bodies, first, int(half.max()) * 2, bounds[text[some]], bounds[text[some] + 1])
+        at = some.stop
+
+    within = edits <= items.budget[item]
+    text, item, edits, ends = text[within], item[within], edits[within], ends[within]
+    begins = np.maximum(ends - items.lengths[item], bounds[text])
+    # Code points before a place: bytes that begin one, added up between all places asked for.
+    places = np.unique(np.concatenate([[0], bounds[text], begins, ends]))
+    letters = [np.count_nonzero((raw[a:b] & 0xC0) != 0x80) for a, b in zip(places[:-1], places[1:], strict=True)]
+    before = np.append(0, np.cumsum(letters, dtype=np.int64))
+    origin, begin, end = (before[np.searchsorted(places, x)] for x in (bounds[text], begins, ends))
+
+    results: list[list[dict]] = [[] for _ in range(len(texts))]
+    last = None
+    for row in np.lexsort((edits, ends, item, text)):
+        leak = {
+            "item_id": int(items.ids[item[row]]),
+            "start": int(begin[row] - origin[row]),
+            "end": int(end[row] - origin[row]),
+            "edits": int(edits[row]),
+        }
+        held = results[text[row]]
+        if last == (text[row], item[row]) and leak["start"] < held[-1]["end"]:
+            if leak["edits"] < held[-1]["edits"]:
+                held[-1] = leak
+        else:
+            held.append(leak)
+        last = text[row], item[row]
     kind = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()})
     return pa.array([sorted(r, key=lambda x: (x["start"], x["item_id"])) for r in results], pa.list_(kind))
 
@@ -170,22 +250,30 @@ def searcher(items: Items):
     return F.arrow_udf(search, LEAKS)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``documents`` with ``leaks``: the benchmark items found in each text.
 
     A leak has ``item_id``, ``start``, ``end`` and ``edits``; with edits, the start is exact to
-    within their number. Items and texts that are null or shorter than 12 bytes take no part.
-    Repeated items are found once per id. An input column named ``leaks`` is replaced.
+    within their number. Of overlapping places of one item the one with fewest edits is reported.
+    Items and texts that are null or shorter than 12 bytes take no part. Repeated items are found
+    once per id. An input column named ``leaks`` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text")).dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    found = F.array().cast(LEAKS)
-    for block in range(blocks):
+    blocks = size // block_bytes + 1
+    searched = F.col(text).cast("string")
+
+    def search(block: int) -> Column:
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        index = Items.of([tuple(r) for r in rows])
+        return searcher(Items.of([tuple(r) for r in rows]))(searched)
 
-        if len(index.ids):
-            searched = searcher(index)(F.col(text).cast("string"))
-            found = searched if blocks == 1 else F.concat(found, searched)
-    return documents.withColumn("leaks", found)
+    if blocks == 1:
+        return documents.withColumn("leaks", search(0))
+    # One job for each block, so that no task holds two. Texts with leaks are few and known by their digests.
+    found = []
+    for block in range(blocks):
+        leaks = documents.select(F.sha2(searched, 256).alias("_digest"), search(block).alias("_leaks")).filter(F.size("_leaks") > 0)
+        found.append(saved(leaks.groupBy("_digest").agg(F.first("_leaks").alias("_leaks")), "leaks"))
+    leaks = reduce(DataFrame.union, found).groupBy("_digest").agg(F.flatten(F.collect_list("_leaks")).alias("_leaks"))
+    joined = documents.withColumn("_of", F.sha2(searched, 256)).join(leaks, F.col("_of") == F.col("_digest"), "left")
+    return joined.withColumn("leaks", F.coalesce("_leaks", F.array().cast(LEAKS))).drop("_of", "_digest", "_leaks")
