@@ -39,7 +39,9 @@ NEIGHBOURS = (-2, -1, 1, 2)
 #: Share of tokens masked, and so predicted, in a training pass.
 MASKED = 0.15
 PASSES = 2
-TRAINED_TOKENS, SCORED_TOKENS = 4096, 16384
+TRAINED_TOKENS, SCORED_TOKENS = 4096, 65536
+#: Scored tokens whose classes are predicted together, so that the work stays in a processor's cache.
+CLASSED = 512
 LEARNING_RATE = 0.1
 #: Weights that are averaged together, in one row.
 AVERAGED = 4096
@@ -137,18 +139,18 @@ def learn_vocabulary(documents: DataFrame, text: str) -> Vocabulary:
     return Vocabulary(words, ids[: len(top)], piece_ids, seen, classes, np.append(begins, len(seen)))
 
 
-def log_share(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
-    """Log-probability of one column in each row; ``logits`` is overwritten."""
-    logits -= logits.max(axis=1, keepdims=True)
-    chosen = logits[np.arange(len(column)), column]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+def log_share(logits: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Log-probability of one row in each column; ``logits`` is overwritten."""
+    logits -= logits.max(axis=0)
+    chosen = logits[row, np.arange(len(row))]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
 
 def shares(logits: np.ndarray) -> np.ndarray:
-    """Probabilities of the columns in each row; ``logits`` is overwritten."""
-    logits -= logits.max(axis=1, keepdims=True)
+    """Probabilities of the rows in each column; ``logits`` is overwritten."""
+    logits -= logits.max(axis=0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= logits.sum(axis=0)
     return logits
 
 
@@ -163,9 +165,10 @@ class Network:
 
     def __init__(self, vocabulary: Vocabulary, seed: int = 0):
         draw = np.random.default_rng(seed)
-        self.classes, self.begins = vocabulary.classes, vocabulary.begins
+        # Numbers this short are sorted fastest; there are as many classes as the square root of the tokens.
+        self.classes, self.begins = vocabulary.classes.astype(np.uint16), vocabulary.begins
         tokens, width = len(vocabulary.counts), EMBEDDING * len(NEIGHBOURS)
-        in_class = np.bincount(self.classes, vocabulary.counts)
+        in_class = np.bincount(vocabulary.classes, vocabulary.counts)
         weights = [
             draw.normal(size=(tokens + 1, EMBEDDING)) / np.sqrt(EMBEDDING),
             draw.normal(size=(width, HIDDEN)) / np.sqrt(width),
@@ -185,46 +188,59 @@ class Network:
         parts = np.split(flat.astype(np.float32), ends[:-1])
         self.weights = [p.reshape(w.shape) for p, w in zip(parts, self.weights, strict=True)]
 
-    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs and hidden layer for rows of neighbour ids."""
-        embedding, into, into_bias = self.weights[:3]
-        x = embedding.take(around, axis=0).reshape(len(around), -1)
-        return x, np.tanh(x @ into + into_bias)
-
-    def by_class(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """The rows whose target is in a class, and the tokens of that class, for each class."""
-        of = self.classes[target].astype(np.int32)
-        order = np.argsort(of, kind="stable")
-        ends = np.cumsum(np.bincount(of, minlength=len(self.begins) - 1))
-        for c in np.unique(of):
-            yield order[ends[c - 1] if c else 0 : ends[c]], slice(self.begins[c], self.begins[c + 1])
-
-    def log_likelihood(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of each target given its neighbours."""
+    def projected(self) -> np.ndarray:
+        """What each token adds to the hidden layer from each neighbour's place."""
+        embedding, into, bias = self.weights[:3]
+        parts = embedding @ into.reshape(len(NEIGHBOURS), EMBEDDING, HIDDEN)
+        parts[0] += bias
+        return parts
+
+    def by_class(self, ordered: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """The places of each class among targets ordered by class, and the tokens of that class."""
+        ends = np.cumsum(np.bincount(self.classes[ordered], minlength=len(self.begins) - 1))
+        for c in np.flatnonzero(np.diff(ends, prepend=0)):
+            yield slice(ends[c - 1] if c else 0, ends[c]), slice(self.begins[c], self.begins[c + 1])
+
+    def log_likelihood(self, around: np.ndarray, target: np.ndarray, projected: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each target given its neighbours; pass ``projected`` to use it for many calls."""
         out, out_bias, within, within_bias = self.weights[3:]
-        h = self.hidden(around)[1]
-        log_p = log_share(h @ out + out_bias, self.classes[target])
-        for rows, peers in self.by_class(target):
-            log_p[rows] += log_share(h[rows] @ within[peers].T + within_bias[peers], target[rows] - peers.start)
-        return log_p
+        order = np.argsort(self.classes[target], kind="stable")
+        around, target = around[order], target[order]
+        parts = self.projected() if projected is None else projected
+        h, log_p = np.empty((len(target), HIDDEN), np.float32), np.empty(len(target), np.float32)
+        for at in range(0, len(target), CLASSED):
+            some = slice(at, at + CLASSED)
+            h[some] = np.tanh(sum(part.take(ids, axis=0) for part, ids in zip(parts, around[some].T, strict=True)))
+            log_p[some] = log_share(out.T @ h[some].T + out_bias[:, None], self.classes[target[some]])
+        for some, peers in self.by_class(target):
+            log_p[some] += log_share(within[peers] @ h[some].T + within_bias[peers, None], target[some] - peers.start)
+        result = np.empty_like(log_p)
+        result[order] = log_p
+        return result
 
     def train(self, around: np.ndarray, target: np.ndarray, squares: list[np.ndarray]) -> None:
         """One AdaGrad step towards the targets."""
         embedding, into, into_bias, out, out_bias, within, within_bias = self.weights
-        x, h = self.hidden(around)
-        error = shares(h @ out + out_bias)
-        error[np.arange(len(target)), self.classes[target]] -= 1
+        order = np.argsort(self.classes[target], kind="stable")
+        around, target = around[order], target[order]
+        x = embedding.take(around, axis=0).reshape(len(around), -1)
+        h = np.tanh(x @ into + into_bias)
+        error = shares(out.T @ h.T + out_bias[:, None])
+        error[self.classes[target], np.arange(len(target))] -= 1
         error /= len(target)
-        back = error @ out.T
-        descend(out, h.T @ error, squares[3])
-        descend(out_bias, error.sum(axis=0), squares[4])
-        for rows, peers in self.by_class(target):
-            error = shares(h[rows] @ within[peers].T + within_bias[peers])
-            error[np.arange(len(rows)), target[rows] - peers.start] -= 1
+        back = error.T @ out.T
+        descend(out, (error @ h).T, squares[3])
+        descend(out_bias, error.sum(axis=1), squares[4])
+        slope, bias_slope = np.zeros_like(within), np.zeros_like(within_bias)
+        for some, peers in self.by_class(target):
+            error = shares(within[peers] @ h[some].T + within_bias[peers, None])
+            error[target[some] - peers.start, np.arange(error.shape[1])] -= 1
             error /= len(target)
-            back[rows] += error @ within[peers]
-            descend(within[peers], error.T @ h[rows], squares[5][peers])
-            descend(within_bias[peers], error.sum(axis=0), squares[6][peers])
+            back[some] += error.T @ within[peers]
+            slope[peers] = error @ h[some]
+            bias_slope[peers] = error.sum(axis=1)
+        descend(within, slope, squares[5])
+        descend(within_bias, bias_slope, squares[6])
         back *= 1 - h * h
         seen, at = np.unique(around, return_inverse=True)
         cells = at.reshape(-1, 1) * EMBEDDING + np.arange(EMBEDDING)
@@ -290,10 +306,11 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
 
     def score(texts: pa.Array) -> pa.Array:
         padded, places, owner, n_words = vocabulary.sentences(texts)
-        log_p = np.zeros(len(places))
+        log_p, projected = np.zeros(len(places)), network.projected()
         for at in range(0, len(places), SCORED_TOKENS):
             some = places[at : at + SCORED_TOKENS]
-            log_p[at : at + SCORED_TOKENS] = network.log_likelihood(padded[some[:, None] + NEIGHBOURS], padded[some])
+            around = padded[some[:, None] + NEIGHBOURS]
+            log_p[at : at + SCORED_TOKENS] = network.log_likelihood(around, padded[some], projected)
         sums = np.bincount(owner, log_p, minlength=len(texts))
         return pa.StructArray.from_arrays([pa.array(n_words), pa.array(sums)], ["n_words", "log_likelihood"])
 
