@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefeed.llm.frames import saved
+from carefeed.llm.texts import slices
 from carefeed.llm.words import words_of
 
 #: Words seen less often are spelled. Of the others, the square root of the corpus are tokens, and this many at least.
@@ -271,8 +272,8 @@ def train_network(documents: DataFrame, text: str, vocabulary: Vocabulary, passe
             draw = np.random.default_rng([turn, TaskContext.get().partitionId()])
             squares = [np.zeros_like(w) for w in copy.weights]
             seen = 0
-            for batch in batches:
-                padded, places = vocabulary.sentences(batch.column(0))[:2]
+            for some_texts in (b.column(0)[i:j] for b in batches for i, j in slices(b.column(0))):
+                padded, places = vocabulary.sentences(some_texts)[:2]
                 masked = places[draw.random(len(places)) < MASKED]
                 draw.shuffle(masked)
                 for at in range(0, len(masked), TRAINED_TOKENS):
@@ -305,14 +306,19 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     network = train_network(documents, text, vocabulary)
 
     def score(texts: pa.Array) -> pa.Array:
-        padded, places, owner, n_words = vocabulary.sentences(texts)
-        log_p, projected = np.zeros(len(places)), network.projected()
-        for at in range(0, len(places), SCORED_TOKENS):
-            some = places[at : at + SCORED_TOKENS]
-            around = padded[some[:, None] + NEIGHBOURS]
-            log_p[at : at + SCORED_TOKENS] = network.log_likelihood(around, padded[some], projected)
-        sums = np.bincount(owner, log_p, minlength=len(texts))
-        return pa.StructArray.from_arrays([pa.array(n_words), pa.array(sums)], ["n_words", "log_likelihood"])
+        projected = network.projected()
+        counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for i, j in slices(texts):
+            padded, places, owner, n_words = vocabulary.sentences(texts[i:j])
+            log_p = np.zeros(len(places))
+            for at in range(0, len(places), SCORED_TOKENS):
+                some = places[at : at + SCORED_TOKENS]
+                around = padded[some[:, None] + NEIGHBOURS]
+                log_p[at : at + SCORED_TOKENS] = network.log_likelihood(around, padded[some], projected)
+            counts.append(n_words)
+            sums.append(np.bincount(owner, log_p, minlength=j - i))
+        columns = [pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))]
+        return pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood"])
 
     scored = F.arrow_udf(score, "n_words bigint, log_likelihood double")(F.col(text).cast("string"))
     kept = documents.drop("n_words", "log_likelihood")
