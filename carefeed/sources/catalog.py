@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carefeed.schema import COUNTRY_COLUMNS, COUNTRY_SCHEMA
+from carefeed.sources.storage import open_file_per_table
 
 
 def create_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
@@ -55,8 +56,9 @@ def replace_country_tables(rows: DataFrame, tables: Mapping[str, str], location:
     known = F.coalesce(F.col("target_table").isin(*tables), F.lit(False))
     wrong = F.raise_error(F.concat(F.lit("no country table for "), F.coalesce("target_table", F.lit("null"))))
     checked = rows.filter(F.when(known, True).otherwise(wrong.cast("boolean")))
-    checked.write.partitionBy("target_table").parquet(location)
     spark = rows.sparkSession
+    with open_file_per_table(spark, len(tables)):
+        checked.write.partitionBy("target_table").parquet(location)
     for target, name in tables.items():
         part = f"{location}/target_table={target}"
         if spark.catalog.tableExists(name):
